@@ -119,7 +119,7 @@ def schema_report(df: DataFrame, expected: Mapping[str, str],
     for col, typ in expected.items():
         if col in present and typ != "string":
             c = F.col(col)
-            aggs.append(F.count_if(c.isNotNull() & F.try_cast(c, typ).isNull()).alias(col))
+            aggs.append(F.count_if(c.isNotNull() & c.try_cast(typ).isNull()).alias(col))
             names.append(col)
     counts = df.agg(*aggs) if aggs else df.agg(F.count(F.lit(1)).alias("__rows"))
     structs = []

@@ -69,38 +69,52 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def committed_versions(self, name: str) -> list[int]:
-        out = []
+    def _committed(self, name: str) -> dict[int, str]:
+        """Committed versions of a table: version number to folder."""
+        out: dict[int, str] = {}
         base = self._table_dir(name)
         for entry in list_dir(self.spark, base):
             if entry.startswith(_VERSION_PREFIX) and path_exists(
                 self.spark, f"{base}/{entry}/_SUCCESS"
             ):
-                out.append(int(entry[len(_VERSION_PREFIX):]))
-        return sorted(out)
+                number = int(entry[len(_VERSION_PREFIX):].split("-")[0])
+                out[number] = f"{base}/{entry}"
+        return out
+
+    def committed_versions(self, name: str) -> list[int]:
+        return sorted(self._committed(name))
 
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self._table_dir(name)}/{_VERSION_PREFIX}{version:06d}"
+    def _attempt_path(self, name: str, version: int) -> str:
+        # Each attempt writes its own folder, so a retry never touches the
+        # files of an attempt that stopped half-way.
+        return f"{self._table_dir(name)}/{_VERSION_PREFIX}{version:06d}-{uuid.uuid4().hex[:8]}"
 
     def exists(self, name: str) -> bool:
         return bool(self.committed_versions(name))
 
+    def latest_version(self, name: str) -> int:
+        """Number of the newest committed version, 0 when there is none."""
+        versions = self.committed_versions(name)
+        return versions[-1] if versions else 0
+
     def read(self, name: str) -> DataFrame | None:
         """The newest committed version, or None when the table was never written."""
-        versions = self.committed_versions(name)
-        if not versions:
+        committed = self._committed(name)
+        if not committed:
             return None
-        return self.spark.read.parquet(self._version_path(name, versions[-1]))
+        return self.spark.read.parquet(committed[max(committed)])
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return the stored rows.
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+              version: int | None = None) -> DataFrame:
+        """Write ``df`` as a new version of ``name`` and return the stored rows.
 
-        Returning a fresh read of the stored files cuts the lineage, so later
-        steps never recompute the write's input.
+        ``version`` defaults to the next number; a caller that numbers its own
+        versions (a stream, by micro-batch) passes it explicitly. Returning a
+        fresh read of the stored files cuts the lineage, so later steps never
+        recompute the write's input.
         """
-        versions = self.committed_versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        path = self._version_path(name, nxt)
+        nxt = version if version is not None else self.latest_version(name) + 1
+        path = self._attempt_path(name, nxt)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
