@@ -34,11 +34,16 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per key: the greatest by ``order_by`` (each column descending, NULL lowest).
 
-    NULL keys form one group of their own, as in SQL ``PARTITION BY``.
-    Rows still tied are interchangeable and any one is returned.
+    NULL keys form one group of their own, as in SQL ``PARTITION BY``. Rows
+    still tied are ordered by their remaining columns, greatest first (NULL
+    lowest), so the pick is deterministic: a task that is recomputed after an
+    executor loss chooses the same row, and a copy with missing values loses
+    to a complete one. The extra sort keys cost nothing unless rows tie.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    w = Window.partitionBy(*keys).orderBy(*_order(order_by))
+    named = {c for c in order_by if isinstance(c, str)}
+    rest = [c for c in df.columns if c not in keys and c not in named]
+    w = Window.partitionBy(*keys).orderBy(*_order(order_by), *_order(rest))
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 

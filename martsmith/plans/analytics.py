@@ -22,6 +22,7 @@ from martsmith.sources.tables import (
     RAW_ORDER_ITEMS,
     RAW_ORDERS,
     RAW_PRODUCTS,
+    latest_sql,
     source_scan,
 )
 
@@ -284,14 +285,11 @@ def frequent_products(spark: SparkSession, root: str, support: float = 0.01) ->
 
 # ---------------------------------------------------------------- reference SQL
 
-_CUR_ORDERS = """(SELECT * FROM raw_orders QUALIFY row_number() OVER (PARTITION BY order_id
-    ORDER BY updated_at DESC NULLS LAST, _ingest_timestamp DESC) = 1)"""
-_CUR_CUSTOMERS = """(SELECT * FROM raw_customers QUALIFY row_number() OVER (PARTITION BY customer_id
-    ORDER BY updated_at DESC NULLS LAST, _ingest_timestamp DESC) = 1)"""
-_CUR_LINES = """(SELECT * FROM raw_order_items QUALIFY row_number() OVER (PARTITION BY order_item_id
-    ORDER BY _ingest_timestamp DESC) = 1)"""
-_CUR_PRODUCTS = """(SELECT * FROM raw_products QUALIFY row_number() OVER (PARTITION BY product_id
-    ORDER BY _ingest_timestamp DESC) = 1)"""
+_BY_UPDATE = ("updated_at", "_ingest_timestamp")
+_CUR_ORDERS = f"({latest_sql(RAW_ORDERS, 'order_id', _BY_UPDATE)})"
+_CUR_CUSTOMERS = f"({latest_sql(RAW_CUSTOMERS, 'customer_id', _BY_UPDATE)})"
+_CUR_LINES = f"({latest_sql(RAW_ORDER_ITEMS, 'order_item_id', ('_ingest_timestamp',))})"
+_CUR_PRODUCTS = f"({latest_sql(RAW_PRODUCTS, 'product_id', ('_ingest_timestamp',))})"
 _FACT = f"""(SELECT o.order_id, o.customer_id, o.order_date, o.channel AS order_channel,
     c.segment AS customer_segment, c.tier AS customer_tier,
     CAST(round(o.total_amount, 2) AS DECIMAL(12,2)) AS order_amount

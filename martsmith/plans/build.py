@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.history import scd2_snapshot
 from martsmith.sources.store import TableStore, materialize_view, new_run_dir, record_row_counts
-from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, source_scan
+from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, latest_sql, source_scan
 from martsmith.plans import sales
 
 # The build's snapshot time in the examples: after every row of the feeds.
@@ -143,17 +143,9 @@ def rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
 # Each statement runs over the raw tables registered as views under their own
 # names and states what the job above returns.
 
-CURRENT_ORDERS_SQL = """
-SELECT * FROM raw_orders
-QUALIFY row_number() OVER (PARTITION BY order_id
-                           ORDER BY updated_at DESC NULLS LAST, _ingest_timestamp DESC) = 1
-"""
+CURRENT_ORDERS_SQL = latest_sql(RAW_ORDERS, "order_id", ("updated_at", "_ingest_timestamp"))
 
-CURRENT_CUSTOMERS_SQL = """
-SELECT * FROM raw_customers
-QUALIFY row_number() OVER (PARTITION BY customer_id
-                           ORDER BY updated_at DESC NULLS LAST, _ingest_timestamp DESC) = 1
-"""
+CURRENT_CUSTOMERS_SQL = latest_sql(RAW_CUSTOMERS, "customer_id", ("updated_at", "_ingest_timestamp"))
 
 STAGED_ORDERS_SQL = """
 SELECT order_id, customer_id, order_date, order_status, channel AS order_channel,

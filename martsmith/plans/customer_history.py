@@ -20,7 +20,7 @@ from martsmith.operators.history import (
 )
 from martsmith.plans import sales
 from martsmith.sources.store import TableStore, new_run_dir
-from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, source_scan
+from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, latest_sql, source_scan
 
 HISTORY_COLUMNS = sales.CUSTOMER_COLUMNS + SCD_COLUMNS
 
@@ -123,16 +123,13 @@ def orders_point_in_time(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_CURRENT_BEFORE_SPLIT = f"""
-SELECT * FROM raw_customers WHERE ingest_date < '{SPLIT_DAY}'
-QUALIFY row_number() OVER (PARTITION BY customer_id
-                           ORDER BY updated_at DESC NULLS LAST, _ingest_timestamp DESC) = 1
-"""
-_CURRENT_ALL = """
-SELECT * FROM raw_customers
-QUALIFY row_number() OVER (PARTITION BY customer_id
-                           ORDER BY updated_at DESC NULLS LAST, _ingest_timestamp DESC) = 1
-"""
+_BY_UPDATE = ("updated_at", "_ingest_timestamp")
+_CURRENT_BEFORE_SPLIT = latest_sql(RAW_CUSTOMERS, "customer_id", _BY_UPDATE,
+                                   where=f"ingest_date < '{SPLIT_DAY}'")
+_CURRENT_ALL = latest_sql(RAW_CUSTOMERS, "customer_id", _BY_UPDATE)
+_DAY_BEST = latest_sql(RAW_CUSTOMERS, "customer_id, ingest_date", _BY_UPDATE,
+                       where="updated_at IS NOT NULL",
+                       columns=sales.CUSTOMER_COLUMNS + ("_ingest_timestamp", "ingest_date"))
 
 
 def _scd_id(valid_from: str) -> str:
@@ -176,10 +173,7 @@ FROM ({TWO_RUN_HISTORY_SQL}) WHERE valid_to IS NULL
 # One snapshot per ingest day: a version opens on each day a customer's
 # greatest update time rises above every earlier day's.
 DAILY_REPLAY_SQL = f"""
-WITH best AS (
-    SELECT * FROM raw_customers WHERE updated_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id, ingest_date
-                               ORDER BY updated_at DESC, _ingest_timestamp DESC) = 1),
+WITH best AS ({_DAY_BEST}),
 opens AS (
     SELECT * FROM best
     QUALIFY updated_at > coalesce(max(updated_at) OVER (
@@ -213,10 +207,7 @@ SELECT * FROM u WHERE old_value IS DISTINCT FROM new_value
 """
 
 POINT_IN_TIME_SQL = f"""
-WITH o AS (
-    SELECT * FROM raw_orders
-    QUALIFY row_number() OVER (PARTITION BY order_id
-                               ORDER BY updated_at DESC NULLS LAST, _ingest_timestamp DESC) = 1),
+WITH o AS ({latest_sql(RAW_ORDERS, "order_id", _BY_UPDATE)}),
 h AS ({DAILY_REPLAY_SQL})
 SELECT o.order_id, o.customer_id, o.created_at,
        h.segment AS customer_segment, h.tier AS customer_tier

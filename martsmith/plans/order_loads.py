@@ -26,7 +26,7 @@ from martsmith.plans import sales
 from martsmith.plans.build import full_refresh_fact
 from martsmith.plans.customer_history import RUN1_TS, RUN2_TS, SPLIT_DAY, snapshot_source
 from martsmith.sources.store import TableStore, new_run_dir
-from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, source_scan
+from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, latest_sql, source_scan
 
 
 def watermark_value(target: DataFrame, column: str = "updated_at"):
@@ -169,12 +169,8 @@ def fact_incremental_differences(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 
 
-def _current(table: str, key: str, where: str = "TRUE") -> str:
-    return f"""
-SELECT * FROM {table} WHERE {where}
-QUALIFY row_number() OVER (PARTITION BY {key}
-                           ORDER BY updated_at DESC NULLS LAST, _ingest_timestamp DESC) = 1
-"""
+def _current(table: str, key: str, where: str = "TRUE", columns=None) -> str:
+    return latest_sql(table, key, ("updated_at", "_ingest_timestamp"), where, columns)
 
 
 _ORDER_COLS = ("order_id, customer_id, order_date, order_status, channel, shipping_city, "
@@ -188,9 +184,10 @@ WITH t AS ({_current('raw_orders', 'order_id', _EARLY)}),
 SELECT {_ORDER_COLS} FROM a WHERE updated_at > (SELECT max(updated_at) FROM t)
 """
 
+_MERGE_COLS = sales.ORDER_COLUMNS + ("_ingest_timestamp", "ingest_date")
 MERGE_UPSERT_SQL = f"""
-WITH t AS ({_current('raw_orders', 'order_id', _EARLY)}),
-     b AS ({_current('raw_orders', 'order_id', _LATE)})
+WITH t AS ({_current('raw_orders', 'order_id', _EARLY, _MERGE_COLS)}),
+     b AS ({_current('raw_orders', 'order_id', _LATE, _MERGE_COLS)})
 SELECT {_ORDER_COLS} FROM b
 UNION ALL
 SELECT {_ORDER_COLS} FROM t WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.order_id = t.order_id)
@@ -243,7 +240,12 @@ r AS (SELECT o.* FROM raw_orders o JOIN p USING (ingest_date)
       WHERE p.first_day OR o.updated_at > p.prev_max),
 l AS (SELECT * FROM r
       QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_date DESC,
-                                 updated_at DESC NULLS LAST, _ingest_timestamp DESC) = 1)
+          updated_at DESC NULLS LAST, _ingest_timestamp DESC, customer_id DESC NULLS LAST,
+          order_date DESC NULLS LAST, order_status DESC NULLS LAST, channel DESC NULLS LAST,
+          shipping_city DESC NULLS LAST, shipping_state DESC NULLS LAST,
+          shipping_country DESC NULLS LAST, created_at DESC NULLS LAST,
+          total_amount DESC NULLS LAST, _source_file DESC NULLS LAST,
+          _batch_id DESC NULLS LAST) = 1)
 SELECT md5(order_id) AS order_key, order_id, customer_id, order_date, order_status,
        channel AS order_channel, CAST(round(total_amount, 2) AS DECIMAL(12,2)) AS order_amount,
        created_at, updated_at, ingest_date AS loaded_on

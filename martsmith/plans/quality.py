@@ -42,6 +42,7 @@ from martsmith.sources.tables import (
     RAW_ORDERS,
     RAW_PRODUCTS,
     RAW_TABLES,
+    latest_sql,
     source_scan,
 )
 
@@ -336,10 +337,8 @@ def _report_sql(ctes: dict[str, str], contracts) -> str:
             f"FROM (\n{body}\n)")
 
 
-_CUR_ORDERS = """SELECT * FROM raw_orders QUALIFY row_number() OVER (PARTITION BY order_id
-    ORDER BY updated_at DESC NULLS LAST, _ingest_timestamp DESC) = 1"""
-_CUR_CUSTOMERS = """SELECT * FROM raw_customers QUALIFY row_number() OVER (PARTITION BY customer_id
-    ORDER BY updated_at DESC NULLS LAST, _ingest_timestamp DESC) = 1"""
+_CUR_ORDERS = latest_sql(RAW_ORDERS, "order_id", ("updated_at", "_ingest_timestamp"))
+_CUR_CUSTOMERS = latest_sql(RAW_CUSTOMERS, "customer_id", ("updated_at", "_ingest_timestamp"))
 _STG_ORDERS = """SELECT order_id, customer_id, order_date, order_status, channel AS order_channel,
     shipping_city, shipping_state, shipping_country,
     CAST(round(total_amount, 2) AS DECIMAL(12,2)) AS order_amount, created_at, updated_at FROM raw_orders"""

@@ -24,6 +24,41 @@ RAW_KEYS = {
     RAW_PRODUCTS: "product_id",
 }
 
+# Column order of each raw feed as landed.
+RAW_COLUMNS = {
+    RAW_ORDERS: ("order_id", "customer_id", "order_date", "order_status", "channel",
+                 "shipping_city", "shipping_state", "shipping_country", "created_at",
+                 "updated_at", "total_amount", "_ingest_timestamp", "_source_file",
+                 "_batch_id", "ingest_date"),
+    RAW_CUSTOMERS: ("customer_id", "first_name", "last_name", "email", "phone", "segment",
+                    "tier", "city", "state", "country", "created_at", "updated_at",
+                    "_ingest_timestamp", "_source_file", "_batch_id", "ingest_date"),
+    RAW_ORDER_ITEMS: ("order_item_id", "order_id", "product_id", "quantity", "unit_price",
+                      "discount_pct", "line_total", "_ingest_timestamp", "_source_file",
+                      "_batch_id", "ingest_date"),
+    RAW_PRODUCTS: ("product_id", "product_name", "category", "subcategory", "brand",
+                   "unit_price", "cost_price", "weight_kg", "is_active", "created_at",
+                   "_ingest_timestamp", "_source_file", "_batch_id", "ingest_date"),
+}
+
+
+def latest_sql(table: str, keys: str, order: tuple[str, ...], where: str = "TRUE",
+               columns: tuple[str, ...] | None = None) -> str:
+    """SQL for the latest row per key, with the same deterministic tie-break as the jobs.
+
+    ``order`` lists the columns that decide, each greatest first with NULL
+    lowest; every other column of the table then breaks remaining ties the
+    same way. ``columns`` narrows the table first, as a job's projection does.
+    """
+    cols = columns or RAW_COLUMNS[table]
+    key_set = {k.strip() for k in keys.split(",")}
+    rest = [c for c in cols if c not in key_set and c not in order]
+    ordering = ", ".join(f"{c} DESC NULLS LAST" for c in (*order, *rest))
+    select = ", ".join(cols)
+    return (f"SELECT {select} FROM {table} WHERE {where} "
+            f"QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {ordering}) = 1")
+
+
 # Columns added by ingestion to every raw table.
 INGEST_COLUMNS = ("_ingest_timestamp", "_source_file", "_batch_id", "ingest_date")
 
