@@ -247,10 +247,17 @@ def audit_sample(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate
 
 
-def distinct_buyers_per_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ordering customers per order day."""
+def distinct_buyers_per_day(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct ordering customers per order day.
+
+    The DataSketches HLL sketch is merged map-side, so the shuffle carries one
+    small sketch per day per task however many orders a day holds. Small sets
+    are kept as exact coupon lists, and with ``lg_k = 14`` the relative
+    standard error of large ones is about 0.8%, far inside a 5% bound.
+    """
+    sketch = F.hll_sketch_agg("customer_id", lg_k)
     return _raw(spark, root, RAW_ORDERS).groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("buyers"))
+        F.round(F.hll_sketch_estimate(sketch)).cast("bigint").alias("buyers"))
 
 
 def amount_quantiles_by_channel(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

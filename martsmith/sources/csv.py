@@ -21,23 +21,19 @@ def _split_header(line: str, sep: str) -> tuple[str, ...]:
     return tuple(part.strip().strip('"') for part in line.split(sep))
 
 
-def file_headers(spark: SparkSession, path: str, known_columns: list[str],
-                 sep: str = ",") -> dict[tuple[str, ...], list[str]]:
+def file_headers(spark: SparkSession, path: str, sep: str = ",") -> dict[tuple[str, ...], list[str]]:
     """Map each distinct header to the files that carry it.
 
-    The text scan keeps only lines from the first block of each file whose
-    fields are all known column names, then takes the first of them per file
-    by position. Only one short line per file returns to the driver.
+    The header is the first line of each file: among the lines of a file's
+    first block (read by one task, in order) the one with the smallest
+    position. Only one short line per file returns to the driver.
     """
-    known = F.array(*[F.lit(c) for c in known_columns])
     lines = (spark.read.option("recursiveFileLookup", "true").text(path)
              .select(F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_block_start").alias("block"),
                      "value", F.monotonically_increasing_id().alias("pos")))
-    fields = F.transform(F.split("value", sep), lambda x: F.trim(F.regexp_replace(x, '"', "")))
-    candidates = lines.where(F.col("block") == 0).where(
-        F.size(F.array_except(fields, known)) == 0)
-    heads = candidates.groupBy("file").agg(F.min_by("value", "pos").alias("header"))
+    heads = (lines.where(F.col("block") == 0).groupBy("file")
+             .agg(F.min_by("value", "pos").alias("header")))
     groups: dict[tuple[str, ...], list[str]] = {}
     for row in heads.collect():
         groups.setdefault(_split_header(row["header"], sep), []).append(row["file"])
@@ -54,7 +50,7 @@ def csv_union_by_name(spark: SparkSession, path: str, schema: T.StructType,
     malformed value fails the load). Unquoted empty fields are NULL. One row
     per data line: repeated lines stay.
     """
-    groups = file_headers(spark, path, schema.names, sep)
+    groups = file_headers(spark, path, sep)
     parts = []
     for header, files in groups.items():
         text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
