@@ -227,15 +227,30 @@ def point_in_time_join(
     keys: str | Sequence[str],
     ts: str,
     attributes: Sequence[str],
+    hot: list | None = None,
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Attach to each fact the attributes of the version in force at the fact's time.
 
     Left equi-join on the key with the range predicate
     ``valid_from <= ts < valid_to`` (open end when ``valid_to`` is NULL). A fact
     without such a version, or with a NULL key or time, gets NULL attributes.
-    Sort-merge on the key; AQE splits a hot key's partition on the fact side.
+
+    The join is sort-merge on the key. For a single key, ``hot`` lists values
+    holding a large share of the facts: their versions (counted first, so the
+    broadcast has a known size) go to a broadcast hash join, and only the
+    other keys are shuffled.
     """
     keys = _keys(keys)
+    if hot and len(keys) == 1:
+        k = keys[0]
+        hot_history = history.where(F.col(k).isin(hot))
+        if hot_history.count() <= max_broadcast_rows:
+            cold = point_in_time_join(facts.where(~F.col(k).isin(hot) | F.col(k).isNull()),
+                                      history.where(~F.col(k).isin(hot)), keys, ts, attributes)
+            warm = point_in_time_join(facts.where(F.col(k).isin(hot)), F.broadcast(hot_history),
+                                      keys, ts, attributes)
+            return cold.unionByName(warm)
     h = history.select(
         *[F.col(k).alias("__h_" + k) for k in keys],
         F.col("valid_from").alias("__h_from"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.columns import hours_between, md5_key, month_start, surrogate_key, to_cents
+from martsmith.operators.joins import hot_keys, lookup_join
 from martsmith.plans import sales
 from martsmith.plans.build import run_build
 from martsmith.sources.store import TableStore, new_run_dir
@@ -62,7 +63,9 @@ def enriched_order_lines(spark: SparkSession, root: str) -> DataFrame:
         "order_id", "order_date", "customer_id", "order_status", "channel")
     products = sales.current_products(_raw(spark, root, RAW_PRODUCTS)).select(
         "product_id", "category", "brand")
-    return (lines.join(orders, "order_id", "left").join(products, "product_id", "left")
+    hot = hot_keys(_raw(spark, root, RAW_ORDER_ITEMS), "product_id")
+    with_orders = lines.join(orders, "order_id", "left")
+    return (lookup_join(with_orders, products, "product_id", "left", hot=hot)
             .select("order_item_id", "order_id", "product_id", "quantity", "line_total",
                     "order_date", "customer_id", "order_status", "channel", "category", "brand"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.operators.history import scd2_snapshot
+from martsmith.operators.joins import hot_keys
 from martsmith.sources.store import TableStore, materialize_view, new_run_dir, record_row_counts
 from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, latest_sql, source_scan
 from martsmith.plans import sales
@@ -49,7 +50,8 @@ def run_build(store: TableStore, raw_orders: DataFrame, raw_customers: DataFrame
     if "fact" in steps:
         fact = store.write(
             sales.build_fact(sales.current_orders(raw_orders), cur_customers,
-                             store.read("dim_customers")),
+                             store.read("dim_customers"),
+                             hot=hot_keys(raw_orders, "customer_id")),
             "fact_orders")
     if "audit" in steps:
         record_row_counts(store, list(BUILD_TABLES), "build_row_counts")
@@ -92,7 +94,8 @@ def orders_enriched_with_customers(spark: SparkSession, root: str) -> DataFrame:
     orders, customers = _raw(spark, root)
     return sales.orders_with_customers(
         sales.stage_orders(sales.current_orders(orders)),
-        sales.stage_customers(sales.current_customers(customers)))
+        sales.stage_customers(sales.current_customers(customers)),
+        hot=hot_keys(orders, "customer_id"))
 
 
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +128,8 @@ def full_refresh_fact(spark: SparkSession, root: str) -> DataFrame:
     fact = store.write(
         sales.build_fact(sales.current_orders(orders), sales.current_customers(customers),
                          sales.dim_customers(sales.customer_history_first_run(
-                             sales.current_customers(customers)))),
+                             sales.current_customers(customers))),
+                         hot=hot_keys(orders, "customer_id")),
         "fact_orders")
     store.write(fact.agg(F.max("updated_at").alias("watermark")), "fact_orders_watermark")
     return fact

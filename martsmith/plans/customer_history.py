@@ -18,6 +18,7 @@ from martsmith.operators.history import (
     scd2_replay,
     scd2_snapshot,
 )
+from martsmith.operators.joins import hot_keys
 from martsmith.plans import sales
 from martsmith.sources.store import TableStore, new_run_dir
 from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, latest_sql, source_scan
@@ -115,7 +116,9 @@ def orders_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     history = daily_replay(spark, root, "orders_point_in_time")
     orders = sales.current_orders(source_scan(spark, root, RAW_ORDERS)).select(
         "order_id", "customer_id", "created_at")
-    out = point_in_time_join(orders, history, "customer_id", "created_at", ["segment", "tier"])
+    hot = hot_keys(source_scan(spark, root, RAW_ORDERS), "customer_id")
+    out = point_in_time_join(orders, history, "customer_id", "created_at", ["segment", "tier"],
+                             hot=hot)
     return out.select("order_id", "customer_id", "created_at",
                       F.col("segment").alias("customer_segment"),
                       F.col("tier").alias("customer_tier"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.columns import md5_key, to_cents
 from martsmith.operators.history import scd2_snapshot
 from martsmith.operators.incremental import merge_upsert, reconcile, watermark_filter
+from martsmith.operators.joins import hot_keys
 from martsmith.operators.latest import latest_per_key
 from martsmith.plans import sales
 from martsmith.plans.build import full_refresh_fact
@@ -55,11 +56,12 @@ def load_fact(store: TableStore, raw_orders: DataFrame, raw_customers: DataFrame
     dim = store.write(sales.dim_customers(history), "dim_customers")
     customers = sales.current_customers(raw_customers)
     target = store.read("fact_orders")
+    hot = hot_keys(raw_orders, "customer_id")
     if target is None or full_refresh:
-        fact = sales.build_fact(sales.current_orders(raw_orders), customers, dim)
+        fact = sales.build_fact(sales.current_orders(raw_orders), customers, dim, hot=hot)
     else:
         batch = sales.build_fact(newer_current_orders(raw_orders, watermark_value(target)),
-                                 customers, dim)
+                                 customers, dim, hot=hot)
         fact = merge_upsert(target, batch, "order_id")
     return store.write(fact, "fact_orders")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.columns import full_name, md5_key, to_cents
 from martsmith.operators.checks import AcceptedValues, NotNull, Positive, Relationship, Unique
 from martsmith.operators.history import current_versions, first_snapshot
+from martsmith.operators.joins import hot_keys, lookup_join
 from martsmith.operators.latest import latest_by_load, latest_by_update
 
 # Accepted values of the enumerated columns.
@@ -119,11 +120,13 @@ def stage_products(products: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- intermediate
 
 
-def orders_with_customers(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
+def orders_with_customers(stg_orders: DataFrame, stg_customers: DataFrame,
+                          hot: list | None = None) -> DataFrame:
     """Each order with its customer's attributes; orders without a customer keep NULLs.
 
     Left equi-join on the exact ``customer_id``. With one row per customer on
-    the right, the order count is preserved.
+    the right, the order count is preserved. Customers holding a large share
+    of the orders (``hot``, found when not given) are joined by broadcast.
     """
     c = stg_customers.select(
         "customer_id",
@@ -140,7 +143,11 @@ def orders_with_customers(stg_orders: DataFrame, stg_customers: DataFrame) -> Da
         F.col("created_at").alias("order_created_at"),
         F.col("updated_at").alias("order_updated_at"),
     )
-    return o.join(c, "customer_id", "left").select(*o.columns, *c.columns[1:])
+    return lookup_join(o, c, "customer_id", "left", hot=hot).select(*o.columns, *c.columns[1:])
+
+
+def _customer_attributes(stg_customers: DataFrame) -> DataFrame:
+    return stg_customers.select("customer_id", "customer_segment", "customer_tier")
 
 
 # ---------------------------------------------------------------- marts
@@ -176,23 +183,25 @@ FACT_COLUMNS = ("order_key", "order_id", "customer_id", "customer_key", "order_d
                 "created_at", "updated_at")
 
 
-def dimension_key_lookup(df: DataFrame, dim: DataFrame, on: str, key: str) -> DataFrame:
+def dimension_key_lookup(df: DataFrame, dim: DataFrame, on: str, key: str,
+                         hot: list | None = None) -> DataFrame:
     """Attach ``key`` from a dimension by a left equi-join on ``on``.
 
     A miss gives a NULL key; no "unknown" member is substituted. The
-    dimension is cut to its two columns before the join.
+    dimension is cut to its two columns before the join, and hot values of
+    ``on`` are joined by broadcast (:func:`lookup_join`).
     """
-    return df.join(dim.select(on, key), on, "left")
+    return lookup_join(df, dim.select(on, key), on, "left", hot=hot)
 
 
-def fact_orders(enriched: DataFrame, dim: DataFrame) -> DataFrame:
+def fact_orders(enriched: DataFrame, dim: DataFrame, hot: list | None = None) -> DataFrame:
     """The order fact: one row per order with its customer key, segment and tier.
 
     ``enriched`` is :func:`orders_with_customers` output. The key comes from the
     dimension (so a customer not yet snapshotted gives a NULL key), while
     segment and tier come from the live staged customer.
     """
-    j = dimension_key_lookup(enriched, dim, "customer_id", "customer_key")
+    j = dimension_key_lookup(enriched, dim, "customer_id", "customer_key", hot=hot)
     return j.select(
         md5_key("order_id").alias("order_key"),
         "order_id", "customer_id", "customer_key", "order_date", "order_status",
@@ -204,11 +213,24 @@ def fact_orders(enriched: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def build_fact(current_order_rows: DataFrame, current_customer_rows: DataFrame,
-               dim: DataFrame) -> DataFrame:
-    """Fact from current orders and customers and a stored dimension."""
-    enriched = orders_with_customers(stage_orders(current_order_rows),
-                                     stage_customers(current_customer_rows))
-    return fact_orders(enriched, dim)
+               dim: DataFrame, hot: list | None = None) -> DataFrame:
+    """Fact from current orders and customers and a stored dimension.
+
+    ``hot`` lists customers with a large share of the orders; when not given
+    it is counted on the orders passed in.
+    """
+    if hot is None:
+        hot = hot_keys(current_order_rows, "customer_id")
+    orders = stage_orders(current_order_rows)
+    attributes = _customer_attributes(stage_customers(current_customer_rows))
+    keys = dim.select("customer_id", "customer_key")
+    j = lookup_join(orders, [attributes, keys], "customer_id", "left", hot=hot)
+    return j.select(
+        md5_key("order_id").alias("order_key"),
+        "order_id", "customer_id", "customer_key", "order_date", "order_status",
+        "order_channel", "shipping_city", "shipping_state", "shipping_country",
+        "customer_segment", "customer_tier", "order_amount", "created_at", "updated_at",
+    )
 
 
 # ---------------------------------------------------------------- contracts
