@@ -71,6 +71,22 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: str | Sequence[str],
     return kept.unionByName(batch)
 
 
+def incremental_load(source: DataFrame, target: DataFrame | None, keys: str | Sequence[str],
+                     watermark: str, full_refresh: bool = False,
+                     validate: bool = True) -> DataFrame:
+    """The target's next state: everything on a first or full load, else watermark and merge.
+
+    ``source`` holds one row per key (current versions). An absent target or
+    a full refresh takes the whole source; otherwise only source rows
+    strictly newer than the target's greatest ``watermark`` are merged in.
+    An existing but empty target therefore loads nothing.
+    """
+    if target is None or full_refresh:
+        return source
+    batch = watermark_filter(source, target, watermark)
+    return merge_upsert(target, batch, keys, validate=validate)
+
+
 def reconcile(left: DataFrame, right: DataFrame, left_name: str = "left_only",
               right_name: str = "right_only", side: str = "side") -> DataFrame:
     """Rows of either table without a match in the other, compared as multisets.

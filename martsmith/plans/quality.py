@@ -33,7 +33,7 @@ from martsmith.operators.profile import (
 )
 from martsmith.plans import sales
 from martsmith.plans.build import run_build
-from martsmith.sources.store import TableStore, new_run_dir
+from martsmith.sources.store import TableStore, load_row_counts, new_run_dir
 from martsmith.sources.tables import (
     ORDER_STATUS_CODES,
     RAW_CUSTOMERS,
@@ -137,9 +137,7 @@ def line_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every raw table and the status lookup, repeats included."""
     names = RAW_TABLES + (ORDER_STATUS_CODES,)
-    dfs = [_raw(spark, root, n).agg(F.count(F.lit(1)).alias("row_count"))
-           .select(F.lit(n).alias("table_name"), "row_count") for n in names]
-    return reduce(lambda a, b: a.unionByName(b), dfs)
+    return load_row_counts({n: _raw(spark, root, n) for n in names})
 
 
 def files_loaded_twice(spark: SparkSession, root: str) -> DataFrame:

@@ -137,19 +137,35 @@ def materialize_table(store: TableStore, df: DataFrame, name: str) -> DataFrame:
     return store.write(df, name)
 
 
-def record_row_counts(store: TableStore, names: list[str], audit_name: str = "load_audit") -> DataFrame:
-    """Count the rows of each stored table and write the counts as an audit table."""
-    spark = store.spark
-    parts = []
-    for name in names:
-        df = store.read(name)
-        if df is None:
-            continue
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(name).alias("table_name"), "row_count"))
-    if not parts:
-        return spark.createDataFrame([], "table_name string, row_count bigint")
+def materialize_catalog_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace a catalog table ``schema.table`` with a query's result, creating the schema.
+
+    For warehouses whose catalog manages the storage. A query must not read
+    the table it replaces; use :class:`TableStore` for state that feeds its
+    own next version.
+    """
+    spark = df.sparkSession
+    if "." in name:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    df.write.mode("overwrite").saveAsTable(name)
+    return spark.table(name)
+
+
+def load_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, row_count)`` for each table, as a load audit."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count")
+             for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return store.write(out, audit_name)
+    return out
+
+
+def record_row_counts(store: TableStore, names: list[str], audit_name: str = "load_audit") -> DataFrame:
+    """Count the rows of each stored table and write the counts as an audit table."""
+    stored = {name: store.read(name) for name in names}
+    stored = {name: df for name, df in stored.items() if df is not None}
+    if not stored:
+        return store.spark.createDataFrame([], "table_name string, row_count bigint")
+    return store.write(load_row_counts(stored), audit_name)

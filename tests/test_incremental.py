@@ -123,3 +123,18 @@ def test_existing_empty_fact_loads_nothing(spark):
     feed = _day_feed(spark)
     empty = replay_daily_loads(None, None, feed).limit(0)
     assert replay_daily_loads(empty, watermark_value(empty), feed).count() == 0
+
+
+def test_incremental_load_first_full_then_watermark_and_merge(spark):
+    import decimal
+    from martsmith.operators.incremental import incremental_load
+    d = decimal.Decimal
+    source = _orders(spark, [("o1", "pending", "2024-01-05 00:00", d("1"), "2024-01-06 00:00"),
+                             ("o2", "pending", "2024-01-07 00:00", d("2"), "2024-01-08 00:00")])
+    first = incremental_load(source.where("order_id = 'o1'"), None, "order_id", "updated_at")
+    assert first.count() == 1
+    second = incremental_load(source, first, "order_id", "updated_at")
+    assert sorted(r["order_id"] for r in second.collect()) == ["o1", "o2"]
+    assert incremental_load(source, first.limit(0), "order_id", "updated_at").count() == 0
+    assert incremental_load(source, first.limit(0), "order_id", "updated_at",
+                            full_refresh=True).count() == 2
