@@ -67,7 +67,7 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: str | Sequence[str],
         assert_unique_keys(batch, keys)
     if sorted(target.columns) != sorted(batch.columns):
         raise ValueError("merge batch and target have different columns")
-    kept = target.join(batch.select(*keys), keys, "left_anti")
+    kept = target.join(batch.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(batch)
 
 
