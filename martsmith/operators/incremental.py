@@ -71,6 +71,24 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: str | Sequence[str],
     return kept.unionByName(batch)
 
 
+def merge_into_table(batch: DataFrame, table: str, keys: str | Sequence[str],
+                     validate: bool = True) -> None:
+    """Merge ``batch`` into a catalog table in place, for formats with row-level writes.
+
+    ``MERGE INTO`` through ``DataFrame.mergeInto``: matched rows are replaced
+    whole, new keys inserted, nothing deleted, so only the files holding
+    matched keys are rewritten. Plain Parquet tables reject it; there
+    :func:`merge_upsert` plus a new table version is the way.
+    """
+    keys = _keys(keys)
+    if validate:
+        assert_unique_keys(batch, keys)
+    target = table.rsplit(".", 1)[-1]
+    cond = " AND ".join(f"{target}.{k} = __batch.{k}" for k in keys)
+    (batch.alias("__batch").mergeInto(table, F.expr(cond))
+     .whenMatched().updateAll().whenNotMatched().insertAll().merge())
+
+
 def incremental_load(source: DataFrame, target: DataFrame | None, keys: str | Sequence[str],
                      watermark: str, full_refresh: bool = False,
                      validate: bool = True) -> DataFrame:

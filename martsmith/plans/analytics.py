@@ -83,6 +83,30 @@ def product_keys_for_lines(spark: SparkSession, root: str) -> DataFrame:
         "order_item_id", "order_id", "product_id", "product_key")
 
 
+def order_lines_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Line-grain fact: each current order line with its order and product keys.
+
+    One row per order_item_id (its most recently loaded row). ``order_key``
+    is the MD5 of order_id when the order exists in the order feed, and
+    ``product_key`` the MD5 of product_id when the product exists in the
+    catalog; otherwise NULL, with no unknown member. The order date comes from
+    the current order; amounts are in cents. Hot products are joined by
+    broadcast.
+    """
+    raw_lines = _raw(spark, root, RAW_ORDER_ITEMS)
+    lines = sales.stage_order_items(sales.current_lines(raw_lines))
+    orders = sales.current_orders(_raw(spark, root, RAW_ORDERS)).select(
+        "order_id", md5_key("order_id").alias("order_key"), "order_date")
+    products = (_raw(spark, root, RAW_PRODUCTS).select("product_id").distinct()
+                .withColumn("product_key", md5_key("product_id")))
+    with_orders = lines.join(orders, "order_id", "left")
+    j = lookup_join(with_orders, products, "product_id", "left",
+                    hot=hot_keys(raw_lines, "product_id"))
+    return j.select(md5_key("order_item_id").alias("order_item_key"), "order_key",
+                    "product_key", "order_item_id", "order_id", "product_id", "order_date",
+                    "quantity", "unit_price", "discount_pct", "line_total")
+
+
 def order_line_keys(spark: SparkSession, root: str) -> DataFrame:
     """A collision-free surrogate key per distinct (order_id, product_id) pair."""
     pairs = _raw(spark, root, RAW_ORDER_ITEMS).select("order_id", "product_id").distinct()
@@ -339,6 +363,19 @@ SELECT i.order_item_id, i.order_id, i.product_id,
 FROM raw_order_items i
 """
 
+ORDER_LINES_FACT_SQL = f"""
+SELECT md5(l.order_item_id) AS order_item_key, o.order_key,
+       CASE WHEN l.product_id IN (SELECT product_id FROM raw_products) THEN md5(l.product_id) END
+           AS product_key,
+       l.order_item_id, l.order_id, l.product_id, o.order_date, l.quantity,
+       CAST(round(l.unit_price, 2) AS DECIMAL(12,2)) AS unit_price,
+       CAST(round(l.discount_pct, 2) AS DECIMAL(12,2)) AS discount_pct,
+       CAST(round(l.line_total, 2) AS DECIMAL(12,2)) AS line_total
+FROM {_CUR_LINES} l
+LEFT JOIN (SELECT order_id, md5(order_id) AS order_key, order_date FROM {_CUR_ORDERS}) o
+       ON l.order_id = o.order_id
+"""
+
 ORDER_LINE_KEYS_SQL = """
 SELECT order_id, product_id,
        md5(coalesce(replace(replace(order_id, '\\', '\\\\'), '|', '\\|'), '\\N') || '|' ||
