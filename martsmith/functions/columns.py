@@ -6,8 +6,11 @@ that it stays inside whole-stage code generation; none of them is a UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Decimal type of staged money columns.
 CENTS_TYPE = "decimal(12,2)"
@@ -64,6 +67,18 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end)) / F.lit(MICROS_PER_HOUR)
 
 
+def ts_literal(value, type_: str | T.DataType = "timestamp_ntz") -> Column:
+    """A timestamp literal of ``type_`` from a string, a ``datetime`` or None.
+
+    A ``datetime`` is written out as text and cast, so a value collected from
+    a ``timestamp_ntz`` column comes back unchanged whatever the time zones of
+    the Python process and of the Spark session.
+    """
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast(type_)
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     return F.trunc(col_of(c).cast("date"), "month")

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martsmith.functions.columns import surrogate_key
+from martsmith.functions.columns import surrogate_key, ts_literal
 from martsmith.operators.latest import latest_per_key
 
 SCD_COLUMNS = ("scd_id", "scd_updated_at", "valid_from", "valid_to")
@@ -86,7 +86,7 @@ def scd2_snapshot(
     types = {f.name: f.dataType for f in history.schema.fields}
     types.update({f.name: f.dataType for f in src.schema.fields})
     ts_type = types[updated_at]
-    run_lit = F.lit(run_ts).cast(ts_type) if run_ts is not None else F.lit(None).cast(ts_type)
+    run_lit = ts_literal(run_ts, ts_type)
 
     open_ = history.where(F.col("valid_to").isNull())
     closed = history.where(F.col("valid_to").isNotNull())
@@ -217,7 +217,7 @@ def history_as_of(history: DataFrame, as_of=None) -> DataFrame:
     if as_of is None:
         return out
     ts_type = history.schema["valid_from"].dataType
-    t = F.lit(as_of).cast(ts_type)
+    t = ts_literal(as_of, ts_type)
     return out.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martsmith.functions.columns import hours_between
+from martsmith.functions.columns import hours_between, ts_literal
 
 
 def prior_running_max(df: DataFrame, order_col: str, value_col: str, day_col: str,
@@ -39,7 +39,7 @@ def freshness(df: DataFrame, table: str, loaded_at: str, now, warn_hours: float
     """
     ts_type = df.schema[loaded_at].dataType
     agg = df.agg(F.max(loaded_at).alias("max_loaded_at"))
-    age = hours_between(F.col("max_loaded_at"), F.lit(now).cast(ts_type))
+    age = hours_between(F.col("max_loaded_at"), ts_literal(now, ts_type))
     return agg.select(
         F.lit(table).alias("table_name"), "max_loaded_at", age.alias("age_hours"),
     ).withColumn(

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martsmith.functions.columns import md5_key, to_cents
+from martsmith.functions.columns import md5_key, to_cents, ts_literal
 from martsmith.operators.history import scd2_snapshot
 from martsmith.operators.incremental import merge_upsert, reconcile, watermark_filter
 from martsmith.operators.joins import hot_keys
@@ -39,7 +39,8 @@ def newer_current_orders(raw_orders: DataFrame, high) -> DataFrame:
     """Current orders strictly newer than ``high``; nothing when ``high`` is NULL."""
     if high is None:
         return sales.current_orders(raw_orders.limit(0))
-    return sales.current_orders(raw_orders.where(F.col("updated_at") > F.lit(high)))
+    high_lit = ts_literal(high, raw_orders.schema["updated_at"].dataType)
+    return sales.current_orders(raw_orders.where(F.col("updated_at") > high_lit))
 
 
 def load_fact(store: TableStore, raw_orders: DataFrame, raw_customers: DataFrame,
@@ -93,7 +94,7 @@ def replay_daily_loads(fact: DataFrame | None, high, raw_orders: DataFrame,
     w = F.max("__day_max").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     first_day = F.row_number().over(by_day) == 1
     ts_type = raw_orders.schema["updated_at"].dataType
-    seed = F.lit(high).cast(ts_type) if high is not None else F.lit(None).cast(ts_type)
+    seed = ts_literal(high, ts_type)
     days = daily.select(
         day,
         F.greatest(w, seed).alias("__prev_max"),

@@ -50,3 +50,17 @@ def test_hours_between_is_fractional(spark):
     df = spark.sql("SELECT TIMESTAMP_NTZ '2024-01-01 00:00:00' a, TIMESTAMP_NTZ '2024-01-02 01:30:00' b")
     assert df.select(hours_between("a", "b")).first()[0] == pytest.approx(25.5)
     assert df.select(hours_between(F.col("b"), F.col("a"))).first()[0] == pytest.approx(-25.5)
+
+
+def test_timestamp_literal_ignores_time_zones(spark):
+    import datetime as dt
+
+    from martsmith.functions.columns import ts_literal
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        value = dt.datetime(2024, 3, 10, 2, 30, 0, 123456)
+        got = spark.range(1).select(ts_literal(value).alias("t")).first()["t"]
+        assert got == value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
