@@ -39,7 +39,7 @@ def watermark_filter(source: DataFrame, target: DataFrame, source_col: str,
 def assert_unique_keys(batch: DataFrame, keys: str | Sequence[str]) -> None:
     """Raise :class:`MergeKeyError` when a key is NULL or repeated.
 
-    One aggregate pass with map-side combine; only the verdict returns to the
+    One aggregate pass with map-side combine; only the answer returns to the
     driver.
     """
     keys = _keys(keys)

@@ -317,7 +317,7 @@ def frequent_products(spark: SparkSession, root: str, support: float = 0.01) ->
     return counts.where(F.col("est_lines") >= F.lit(support) * n)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _BY_UPDATE = ("updated_at", "_ingest_timestamp")
 _CUR_ORDERS = f"({latest_sql(RAW_ORDERS, 'order_id', _BY_UPDATE)})"

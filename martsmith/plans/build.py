@@ -143,7 +143,7 @@ def rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
     return run_build(store, orders, customers)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # Each statement runs over the raw tables registered as views under their own
 # names and states what the job above returns.
 

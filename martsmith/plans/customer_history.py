@@ -124,7 +124,7 @@ def orders_point_in_time(spark: SparkSession, root: str) -> DataFrame:
                       F.col("tier").alias("customer_tier"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _BY_UPDATE = ("updated_at", "_ingest_timestamp")
 _CURRENT_BEFORE_SPLIT = latest_sql(RAW_CUSTOMERS, "customer_id", _BY_UPDATE,

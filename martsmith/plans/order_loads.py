@@ -169,7 +169,7 @@ def fact_incremental_differences(spark: SparkSession, root: str) -> DataFrame:
     return reconcile(inc, full, "incremental_only", "full_only")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 
 def _current(table: str, key: str, where: str = "TRUE", columns=None) -> str:

@@ -299,7 +299,7 @@ def mart_report(spark: SparkSession, root: str) -> DataFrame:
     return contract_report(tables, contracts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 
 def _rule_sql(table: str, rel: str, rule) -> str:
