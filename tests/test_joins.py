@@ -53,5 +53,6 @@ def test_too_many_hot_dimension_rows_fall_back_to_a_plain_join(spark):
     dim_a, _ = _dims(spark)
     out = lookup_join(fact, dim_a, "key", "left", hot_share=0.05, max_broadcast_rows=0)
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "Union" not in plan
+    # The only union left is the one inside the made-up dimension.
+    assert plan.count("Union") == 1
     assert out.count() == fact.count()
