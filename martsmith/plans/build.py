@@ -10,6 +10,7 @@ dimension and fact are rebuilt from it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,17 @@ def run_build(store: TableStore, raw_orders: DataFrame, raw_customers: DataFrame
     if "stage" in steps:
         materialize_view(sales.stage_orders(raw_orders), "stg_orders")
         materialize_view(sales.stage_customers(raw_customers), "stg_customers")
-    cur_customers = sales.current_customers(raw_customers)
+    # The current customers feed both the snapshot and the fact: keep them
+    # (spilling to disk as needed) for the length of the run.
+    cur_customers = sales.current_customers(raw_customers).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _run_steps(store, raw_orders, cur_customers, run_ts, steps)
+    finally:
+        cur_customers.unpersist()
+
+
+def _run_steps(store: TableStore, raw_orders: DataFrame, cur_customers: DataFrame,
+               run_ts: str, steps) -> DataFrame | None:
     if "snapshot" in steps:
         source = cur_customers.select(*sales.CUSTOMER_COLUMNS)
         history = scd2_snapshot(store.read("snap_customers"), source, "customer_id",

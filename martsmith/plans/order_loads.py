@@ -15,6 +15,7 @@ groups by their statistics before anything is shuffled.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from martsmith.operators.joins import hot_keys
 from martsmith.operators.latest import latest_per_key
 from martsmith.plans import sales
 from martsmith.plans.build import full_refresh_fact
-from martsmith.plans.customer_history import RUN1_TS, RUN2_TS, SPLIT_DAY, snapshot_source
+from martsmith.plans.customer_history import RUN1_TS, RUN2_TS, SPLIT_DAY
 from martsmith.sources.store import TableStore, new_run_dir
 from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, latest_sql, source_scan
 
@@ -51,11 +52,20 @@ def load_fact(store: TableStore, raw_orders: DataFrame, raw_customers: DataFrame
     for; otherwise by watermark and merge. Each table is written as a new
     version only once complete, so a stopped run resumes by running again.
     """
-    history = scd2_snapshot(store.read("snap_customers"), snapshot_source(raw_customers),
+    customers = sales.current_customers(raw_customers).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _load_fact(store, raw_orders, customers, run_ts, full_refresh)
+    finally:
+        customers.unpersist()
+
+
+def _load_fact(store: TableStore, raw_orders: DataFrame, customers: DataFrame, run_ts: str,
+               full_refresh: bool) -> DataFrame:
+    source = customers.where(F.col("updated_at").isNotNull()).select(*sales.CUSTOMER_COLUMNS)
+    history = scd2_snapshot(store.read("snap_customers"), source,
                             "customer_id", run_ts=run_ts, invalidate_hard_deletes=True)
     history = store.write(history, "snap_customers")
     dim = store.write(sales.dim_customers(history), "dim_customers")
-    customers = sales.current_customers(raw_customers)
     target = store.read("fact_orders")
     hot = hot_keys(raw_orders, "customer_id")
     if target is None or full_refresh:
