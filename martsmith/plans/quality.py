@@ -40,7 +40,6 @@ from martsmith.sources.tables import (
     RAW_KEYS,
     RAW_ORDER_ITEMS,
     RAW_ORDERS,
-    RAW_PRODUCTS,
     RAW_TABLES,
     latest_sql,
     source_scan,

@@ -40,15 +40,45 @@ def file_headers(spark: SparkSession, path: str, sep: str = ",") -> dict[tuple[s
     return groups
 
 
-def csv_union_by_name(spark: SparkSession, path: str, schema: T.StructType,
+# Candidate types for inference, narrowest first.
+INFERENCE_ORDER = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
+_TYPES = {"boolean": T.BooleanType(), "int": T.IntegerType(), "bigint": T.LongType(),
+          "double": T.DoubleType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
+          "string": T.StringType()}
+
+
+def infer_types(text: DataFrame, candidates=INFERENCE_ORDER) -> T.StructType:
+    """The narrowest type that every non-NULL value of each text column casts to.
+
+    One aggregate over the data counts, per column and candidate type, the
+    values that fail ``try_cast``; a column whose values all fail every
+    candidate stays a string. Only the counts return to the driver.
+    """
+    aggs = []
+    for c in text.columns:
+        col = F.col(c)
+        for i, typ in enumerate(candidates):
+            aggs.append(F.count_if(col.isNotNull() & col.try_cast(typ).isNull()).alias(f"{i}:{c}"))
+    counts = text.agg(*aggs).first().asDict() if aggs else {}
+    fields = []
+    for c in text.columns:
+        chosen = next((typ for i, typ in enumerate(candidates) if counts[f"{i}:{c}"] == 0),
+                      "string")
+        fields.append(T.StructField(c, _TYPES[chosen]))
+    return T.StructType(fields)
+
+
+def csv_union_by_name(spark: SparkSession, path: str, schema: T.StructType | None = None,
                       sep: str = ",") -> DataFrame:
     """Read every CSV file under ``path`` as one table with ``schema``, matching columns by name.
 
     Each group of files sharing a header is read as text in its own column
     order; groups are unioned by name, columns missing from a file are NULL,
     and every column is cast to its type in ``schema`` (ANSI casts, so a
-    malformed value fails the load). Unquoted empty fields are NULL. One row
-    per data line: repeated lines stay.
+    malformed value fails the load). Without a schema the columns are the
+    union of all headers, in order of first appearance, with types from
+    :func:`infer_types`. Unquoted empty fields are NULL. One row per data
+    line: repeated lines stay.
     """
     groups = file_headers(spark, path, sep)
     parts = []
@@ -58,8 +88,10 @@ def csv_union_by_name(spark: SparkSession, path: str, schema: T.StructType,
                 .option("nullValue", "").option("mode", "FAILFAST").csv(files))
         parts.append(part)
     if not parts:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema or T.StructType([]))
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if schema is None:
+        schema = infer_types(merged)
     cols = []
     for f in schema.fields:
         c = F.col(f.name) if f.name in merged.columns else F.lit(None)

@@ -56,3 +56,15 @@ def test_store_reads_newest_committed_version_only(spark):
     os.makedirs(os.path.join(store.root, "t", "version-000009-stopped"))
     assert store.read("t").count() == 5
     assert store.committed_versions("t") == [1, 2]
+
+
+def test_types_are_inferred_when_no_schema_is_given(spark):
+    folder = tempfile.mkdtemp(prefix="csv-infer-")
+    # Made-up landed files with reordered columns.
+    _write(folder, "a.csv", "id,qty,price,day,flag\nx1,1,2.5,2024-01-02,true\n")
+    _write(folder, "b.csv", "flag,day,price,qty,id\nfalse,2024-01-03,3,7,x2\n")
+    df = csv_union_by_name(spark, folder)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    assert types == {"id": "string", "qty": "int", "price": "double", "day": "date",
+                     "flag": "boolean"}
+    assert df.count() == 2
