@@ -135,7 +135,10 @@ def full_refresh_fact(spark: SparkSession, root: str) -> DataFrame:
     orders, customers = _raw(spark, root)
     store = TableStore(spark, new_run_dir(spark, "fact_full_refresh"))
     early = F.col("ingest_date") < "2025-07-01"
-    run_build(store, orders.where(early), customers.where(early))
+    early_customers = sales.current_customers(customers.where(early))
+    store.write(sales.build_fact(
+        sales.current_orders(orders.where(early)), early_customers,
+        sales.dim_customers(sales.customer_history_first_run(early_customers))), "fact_orders")
     fact = store.write(
         sales.build_fact(sales.current_orders(orders), sales.current_customers(customers),
                          sales.dim_customers(sales.customer_history_first_run(
