@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.columns import surrogate_key, ts_literal
+from martsmith.operators.joins import SALT, salt_dimension, salt_fact
 from martsmith.operators.latest import latest_per_key
 
 SCD_COLUMNS = ("scd_id", "scd_updated_at", "valid_from", "valid_to")
@@ -227,8 +228,7 @@ def point_in_time_join(
     keys: str | Sequence[str],
     ts: str,
     attributes: Sequence[str],
-    hot: list | None = None,
-    max_broadcast_rows: int = 1_000_000,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Attach to each fact the attributes of the version in force at the fact's time.
 
@@ -236,23 +236,20 @@ def point_in_time_join(
     ``valid_from <= ts < valid_to`` (open end when ``valid_to`` is NULL). A fact
     without such a version, or with a NULL key or time, gets NULL attributes.
 
-    The join is sort-merge on the key. For a single key, ``hot`` lists values
-    holding a large share of the facts: their versions (counted first, so the
-    broadcast has a known size) go to a broadcast hash join, and only the
-    other keys are shuffled.
+    The join is sort-merge on the key. For a single key, ``hot`` maps values
+    holding a large share of the facts to salt counts (see
+    :mod:`martsmith.operators.joins`): their facts are spread over that many
+    salts and their versions repeated once per salt, so no task receives a
+    hot key's facts alone.
     """
     keys = _keys(keys)
-    if hot and len(keys) == 1:
-        k = keys[0]
-        hot_history = history.where(F.col(k).isin(hot))
-        if hot_history.count() <= max_broadcast_rows:
-            cold = point_in_time_join(facts.where(~F.col(k).isin(hot) | F.col(k).isNull()),
-                                      history.where(~F.col(k).isin(hot)), keys, ts, attributes)
-            warm = point_in_time_join(facts.where(F.col(k).isin(hot)), F.broadcast(hot_history),
-                                      keys, ts, attributes)
-            return cold.unionByName(warm)
+    salted = bool(hot) and len(keys) == 1
+    if salted:
+        facts = salt_fact(facts, keys[0], hot)
+        history = salt_dimension(history, keys[0], hot)
     h = history.select(
         *[F.col(k).alias("__h_" + k) for k in keys],
+        *([F.col(SALT).alias("__h_salt")] if salted else []),
         F.col("valid_from").alias("__h_from"),
         F.col("valid_to").alias("__h_to"),
         *[F.col(a).alias("__h_" + a) for a in attributes],
@@ -261,11 +258,13 @@ def point_in_time_join(
     for k in keys:
         c = F.col(k) == F.col("__h_" + k)
         cond = c if cond is None else cond & c
+    if salted:
+        cond = cond & (F.col(SALT) == F.col("__h_salt"))
     t = F.col(ts)
     cond = cond & (F.col("__h_from") <= t) & (F.col("__h_to").isNull() | (t < F.col("__h_to")))
     j = facts.join(h, cond, "left")
-    out = j.select(*facts.columns, *[F.col("__h_" + a).alias(a) for a in attributes])
-    return out
+    out_cols = [c for c in facts.columns if c != SALT]
+    return j.select(*out_cols, *[F.col("__h_" + a).alias(a) for a in attributes])
 
 
 def change_log(history: DataFrame, keys: str | Sequence[str], tracked: Sequence[str]) -> DataFrame:

@@ -5,68 +5,116 @@ A dimension lookup is a left join from a large fact to a table with one row
 (one reseller placing a third of all orders, one gift card on a tenth of all
 lines), a sort-merge join sends all of that key's fact rows to one task.
 
-:func:`lookup_join` splits such keys off. One grouped count over the fact's
-key column (combined map-side) finds the keys holding at least ``hot_share``
-of the rows; there can be at most ``1 / hot_share`` of them, so the list is
-bounded. The dimension rows of those keys are counted and, when they fit
-``max_broadcast_rows``, broadcast to a hash join that leaves the hot fact
-rows where they are. All other rows take the ordinary shuffle join, where no
-key is large any more. When no key is hot the plan is the plain join.
+:func:`lookup_join` salts such keys. One grouped count over the key column
+(combined map-side) finds the keys holding at least ``hot_share`` of the
+rows; there can be at most ``1 / hot_share`` of them, so the list that
+returns to the driver is bounded. A hot key holding ``c`` of ``n`` rows gets
+``ceil(c * partitions / n)`` salts, so each salted piece is about one
+average shuffle partition. Fact rows of a hot key take a salt from a hash of
+their own columns (deterministic, so a recomputed task routes rows the same
+way); the dimension rows of hot keys are repeated once per salt. The join
+then runs on ``(key, salt)`` in a single plan: the fact is read and
+shuffled once, and only the hot keys' dimension rows, a counted number, are
+copied.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.01
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_COPIED_ROWS = 10_000_000
+SALT = "__salt"
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Non-NULL values of ``key`` held by at least ``hot_share`` of the rows.
+def hot_key_salts(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
+                  partitions: int | None = None) -> dict:
+    """Salt counts for the non-NULL values of ``key`` holding at least ``hot_share`` of the rows.
 
-    At most ``1 / hot_share`` values can qualify, so the collected list is
-    bounded whatever the size of ``df``.
+    At most ``1 / hot_share`` values qualify, so the collected result is
+    bounded whatever the size of ``df``. Keys that would get a single salt
+    are left out: they are not worth splitting.
     """
+    spark = df.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = df.select(F.count(F.lit(1))).scalar()
     counts = (df.where(F.col(key).isNotNull()).groupBy(key)
               .agg(F.count(F.lit(1)).alias("__rows")))
-    hot = counts.where(F.col("__rows") >= F.lit(hot_share) * total).select(key)
-    return [r[0] for r in hot.limit(int(1 / hot_share) + 1).collect()]
+    hot = counts.where(F.col("__rows") >= F.lit(hot_share) * total).select(
+        key, "__rows", total.alias("__total"))
+    salts = {}
+    for row in hot.limit(int(1 / hot_share) + 1).collect():
+        n = math.ceil(row["__rows"] * partitions / row["__total"])
+        if n > 1:
+            salts[row[key]] = n
+    return salts
+
+
+def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
+             partitions: int | None = None) -> dict:
+    """Hot values of ``key`` and their salt counts (see :func:`hot_key_salts`)."""
+    return hot_key_salts(df, key, hot_share, partitions)
+
+
+def _salt_count(key: str, salts: dict) -> Column:
+    pairs = []
+    for k, n in salts.items():
+        pairs += [F.lit(k), F.lit(n)]
+    return F.coalesce(F.create_map(*pairs)[F.col(key)], F.lit(1))
 
 
-def _in_hot(key: str, hot: list) -> Column:
-    return F.col(key).isin(hot)
+def salt_fact(fact: DataFrame, key: str, salts: dict) -> DataFrame:
+    """Add the salt column: a hash of the row's columns modulo its key's salt count."""
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    return fact.withColumn(SALT, F.pmod(row_hash, _salt_count(key, salts)).cast("int"))
+
+
+def salt_dimension(dim: DataFrame, key: str, salts: dict) -> DataFrame:
+    """Repeat each hot key's dimension rows once per salt; other rows get salt 0."""
+    n = _salt_count(key, salts)
+    return dim.withColumn(SALT, F.explode(F.sequence(F.lit(0), n - 1)))
+
+
+def copied_rows(dims: list[DataFrame], key: str, salts: dict) -> int:
+    """Dimension rows that salting would add: rows of hot keys times their salts."""
+    if not salts:
+        return 0
+    total = 0
+    for d in dims:
+        total += (d.where(F.col(key).isin(list(salts)))
+                  .agg(F.sum(_salt_count(key, salts) - 1)).first()[0] or 0)
+    return total
 
 
 def lookup_join(fact: DataFrame, dims: DataFrame | list[DataFrame], key: str,
-                how: str = "left", hot: list | None = None,
+                how: str = "left", hot: dict | None = None,
                 hot_share: float = DEFAULT_HOT_SHARE,
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``fact`` to one or more dimensions on ``key``; hot keys go by broadcast.
-
-    Equal to ``fact.join(d1, key, how).join(d2, key, how)...``. The fact is
-    split once into its hot and its other keys, every dimension is joined to
-    both parts, and the parts are unioned. ``how`` is ``left`` or ``inner``.
-    ``hot`` may be given (for instance counted once on the raw feed the fact
-    comes from, cheaper than counting a derived fact); any list gives the
-    same rows, only the balance of the work changes.
+                max_copied_rows: int = DEFAULT_MAX_COPIED_ROWS) -> DataFrame:
+    """Join ``fact`` to one or more dimensions on ``key``, salting hot keys.
+
+    Equal to ``fact.join(d1, key, how).join(d2, key, how)...`` for ``how`` in
+    ``left`` and ``inner``. ``hot`` maps hot values to salt counts; it may be
+    counted once on the raw feed the fact comes from, which is cheaper than
+    counting a derived fact. Any map gives the same rows; it only changes
+    how the work is spread. When the copies of hot dimension rows would
+    exceed ``max_copied_rows``, the plain join runs and adaptive execution
+    splits skewed partitions instead.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports left and inner joins")
     dims = [dims] if isinstance(dims, DataFrame) else list(dims)
     if hot is None:
-        hot = hot_keys(fact, key, hot_share)
-    hot_dims = [d.where(_in_hot(key, hot)) for d in dims] if hot else []
-    if not hot or any(d.count() > max_broadcast_rows for d in hot_dims):
+        hot = hot_key_salts(fact, key, hot_share)
+    if not hot or copied_rows(dims, key, hot) > max_copied_rows:
         out = fact
         for d in dims:
             out = out.join(d, key, how)
         return out
-    cold = fact.where(~_in_hot(key, hot) | F.col(key).isNull())
-    warm = fact.where(_in_hot(key, hot))
-    for d, hd in zip(dims, hot_dims):
-        cold = cold.join(d.where(~_in_hot(key, hot)), key, how)
-        warm = warm.join(F.broadcast(hd), key, how)
-    return cold.unionByName(warm)
+    out = salt_fact(fact, key, hot)
+    for d in dims:
+        out = out.join(salt_dimension(d, key, hot), [key, SALT], how)
+    return out.drop(SALT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from martsmith.operators.incremental import reconcile
-from martsmith.operators.joins import hot_keys, lookup_join
+from martsmith.operators.joins import hot_key_salts, lookup_join
 
 
 def _fact(spark):
@@ -25,8 +25,10 @@ def _dims(spark):
     return dim_a, dim_b
 
 
-def test_hot_keys_finds_only_the_heavy_key(spark):
-    assert hot_keys(_fact(spark), "key", 0.05) == ["hot"]
+def test_hot_keys_get_salts_by_their_share(spark):
+    # A third of 3000 rows over 8 partitions: three salts of about 333 rows.
+    assert hot_key_salts(_fact(spark), "key", 0.05, partitions=8) == {"hot": 3}
+    assert hot_key_salts(_fact(spark), "key", 0.05, partitions=2) == {}
 
 
 def test_split_join_equals_plain_join(spark):
@@ -34,25 +36,41 @@ def test_split_join_equals_plain_join(spark):
     dim_a, dim_b = _dims(spark)
     for how in ("left", "inner"):
         plain = fact.join(dim_a, "key", how).join(dim_b, "key", how)
-        split = lookup_join(fact, [dim_a, dim_b], "key", how, hot_share=0.05)
+        split = lookup_join(fact, [dim_a, dim_b], "key", how,
+                            hot=hot_key_salts(fact, "key", 0.05, partitions=8))
         cols = plain.columns
         assert reconcile(plain.select(*cols), split.select(*cols)).count() == 0
         assert split.count() == plain.count()
 
 
-def test_hot_part_is_broadcast(spark):
+def test_hot_key_rows_spread_over_salts(spark):
+    from pyspark.sql.functions import spark_partition_id
+
     fact = _fact(spark)
     dim_a, _ = _dims(spark)
-    split = lookup_join(fact, dim_a, "key", "left", hot_share=0.05)
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "Union" in plan and "BroadcastHashJoin" in plan
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Keep the tiny test partitions apart so the spread is visible.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = lookup_join(fact, dim_a, "key", "left",
+                             hot=hot_key_salts(fact, "key", 0.05, partitions=8))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        # One join on (key, salt); the only union is inside the made-up dimension.
+        assert "__salt" in plan and plan.count("Union") == 1
+        tasks = (joined.where("key = 'hot'").select(spark_partition_id().alias("p"))
+                 .distinct().count())
+        assert tasks >= 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
-def test_too_many_hot_dimension_rows_fall_back_to_a_plain_join(spark):
+def test_too_many_copies_fall_back_to_a_plain_join(spark):
     fact = _fact(spark)
     dim_a, _ = _dims(spark)
-    out = lookup_join(fact, dim_a, "key", "left", hot_share=0.05, max_broadcast_rows=0)
+    out = lookup_join(fact, dim_a, "key", "left",
+                      hot=hot_key_salts(fact, "key", 0.05, partitions=8), max_copied_rows=0)
     plan = out._jdf.queryExecution().executedPlan().toString()
-    # The only union left is the one inside the made-up dimension.
-    assert plan.count("Union") == 1
+    assert "__salt" not in plan
     assert out.count() == fact.count()
