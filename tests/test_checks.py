@@ -135,3 +135,34 @@ def test_quarantine_reasons_are_sorted_and_complete(spark):
     assert [r["order_id"] for r in good.collect()] == ["o2"]
     assert bad.first()["reasons"] == ["accepted_values:order_status", "not_null:customer_id",
                                       "positive:total_amount"]
+
+
+def test_failing_source_gate_writes_no_model(spark, fixture_tables):
+    from martsmith.plans.quality import gated_build
+    store = TableStore(spark, new_run_dir(spark, "gate_fail"))
+    orders = fixture_tables["raw_orders"].withColumn(
+        "channel", F.when(F.col("order_id") == "ORD-000001", "phone").otherwise(F.col("channel")))
+    report = gated_build(store, orders, fixture_tables["raw_customers"])
+    failed = [r for r in report.collect() if r["status"] == "fail"]
+    assert [(r["column_name"], r["failing_rows"]) for r in failed] == [("channel", 1)]
+    assert store.read("source_contract_report") is not None
+    for table in ("snap_customers", "dim_customers", "fact_orders"):
+        assert store.read(table) is None
+
+
+def test_passing_source_gate_builds_the_marts(spark, fixture_tables):
+    from martsmith.plans.quality import gated_build
+    store = TableStore(spark, new_run_dir(spark, "gate_pass"))
+    report = gated_build(store, fixture_tables["raw_orders"], fixture_tables["raw_customers"])
+    assert {r["status"] for r in report.collect()} == {"pass"}
+    assert store.read("fact_orders").count() == 50
+
+
+def test_custom_rule_counts_like_a_built_in_rule(spark):
+    d = decimal.Decimal
+    # Made-up amounts for the test.
+    df = spark.createDataFrame([(d("0"),), (d("-1"),), (d("-1"),), (d("5"),)], "amount decimal(12,2)")
+    custom = checks.CustomRule("amount", "non_positive", lambda t: t.where(F.col("amount") <= 0))
+    rows = {r["check_name"]: (r["failing_rows"], r["failing_groups"]) for r in
+            checks.contract_report({"t": df}, {"t": [custom, checks.Positive("amount")]}).collect()}
+    assert rows == {"non_positive": (3, 2), "positive": (3, 2)}
