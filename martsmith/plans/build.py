@@ -135,20 +135,30 @@ def full_refresh_fact(spark: SparkSession, root: str) -> DataFrame:
     orders, customers = _raw(spark, root)
     store = TableStore(spark, new_run_dir(spark, "fact_full_refresh"))
     early = F.col("ingest_date") < "2025-07-01"
-    early_customers = sales.current_customers(customers.where(early))
-    store.write(sales.build_fact(
-        sales.current_orders(orders.where(early)), early_customers,
-        sales.dim_customers(sales.customer_history_first_run(early_customers))), "fact_orders")
-    fact = store.write(
-        sales.build_fact(sales.current_orders(orders), sales.current_customers(customers),
-                         sales.dim_customers(sales.customer_history_first_run(
-                             sales.current_customers(customers))),
-                         hot=hot_keys(orders, "customer_id")),
-        "fact_orders")
+    hot = hot_keys(orders, "customer_id")
+    write_rebuilt_fact(store, orders.where(early), customers.where(early), hot)
+    fact = write_rebuilt_fact(store, orders, customers, hot)
     store.write(fact.agg(F.max("updated_at").alias("watermark")), "fact_orders_watermark")
     return fact
 
 
+def write_rebuilt_fact(store: TableStore, raw_orders: DataFrame, raw_customers: DataFrame,
+                       hot: dict | None = None) -> DataFrame:
+    """Rebuild the fact from all raw rows, ignoring any stored state, and store it.
+
+    The dimension keys are those a first snapshot of the same customers
+    would give; the current customers are computed once for both uses. The
+    new version replaces the stored fact only once it is complete.
+    """
+    customers = sales.current_customers(raw_customers).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dim = sales.dim_customers(sales.customer_history_first_run(customers))
+        fact = sales.build_fact(sales.current_orders(raw_orders), customers, dim, hot=hot)
+        return store.write(fact, "fact_orders")
+    finally:
+        customers.unpersist()
+
+
 def rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """A first build stopped after the history write, then started again in full."""
     orders, customers = _raw(spark, root)
