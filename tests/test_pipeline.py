@@ -121,3 +121,17 @@ def test_staging_rejects_malformed_dates_and_oversized_amounts(spark, tables):
         "total_amount", F.lit(decimal.Decimal("10000000000")).cast("decimal(18,3)"))
     with pytest.raises(Exception):
         sales.stage_orders(big).collect()
+
+
+def test_restart_after_history_write_leaves_one_clean_run(spark, tables):
+    from martsmith.plans.build import run_build
+    clean_store = _store(spark, "pipeline_clean")
+    clean = run_build(clean_store, tables["raw_orders"], tables["raw_customers"]).cache()
+    store = _store(spark, "pipeline_restart")
+    run_build(store, tables["raw_orders"], tables["raw_customers"], steps=("stage", "snapshot"))
+    assert store.read("fact_orders") is None
+    fact = run_build(store, tables["raw_orders"], tables["raw_customers"])
+    history = store.read("snap_customers")
+    assert history.count() == history.select("customer_id").distinct().count() == 20
+    assert reconcile(clean, fact).count() == 0
+    assert reconcile(clean_store.read("snap_customers"), history).count() == 0
