@@ -90,8 +90,7 @@ def order_lines_fact(spark: SparkSession, root: str) -> DataFrame:
     is the MD5 of order_id when the order exists in the order feed, and
     ``product_key`` the MD5 of product_id when the product exists in the
     catalog; otherwise NULL, with no unknown member. The order date comes from
-    the current order; amounts are in cents. Hot products are joined by
-    broadcast.
+    the current order; amounts are in cents. Hot products are salted.
     """
     raw_lines = _raw(spark, root, RAW_ORDER_ITEMS)
     lines = sales.stage_order_items(sales.current_lines(raw_lines))

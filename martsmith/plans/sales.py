@@ -126,7 +126,7 @@ def orders_with_customers(stg_orders: DataFrame, stg_customers: DataFrame,
 
     Left equi-join on the exact ``customer_id``. With one row per customer on
     the right, the order count is preserved. Customers holding a large share
-    of the orders (``hot``, found when not given) are joined by broadcast.
+    of the orders (``hot``, found when not given) are salted (:func:`lookup_join`).
     """
     c = stg_customers.select(
         "customer_id",
@@ -189,7 +189,7 @@ def dimension_key_lookup(df: DataFrame, dim: DataFrame, on: str, key: str,
 
     A miss gives a NULL key; no "unknown" member is substituted. The
     dimension is cut to its two columns before the join, and hot values of
-    ``on`` are joined by broadcast (:func:`lookup_join`).
+    ``on`` are salted (:func:`lookup_join`).
     """
     return lookup_join(df, dim.select(on, key), on, "left", hot=hot)
 
