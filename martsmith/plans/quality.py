@@ -23,6 +23,7 @@ from martsmith.operators.checks import (
     contract_report,
     gate_passes,
 )
+from martsmith.operators.joins import hot_key_salts, lookup_join
 from martsmith.operators.profile import (
     daily_load_audit,
     freshness,
@@ -214,12 +215,13 @@ def order_quarantine(store: TableStore, raw_orders: DataFrame) -> DataFrame:
 
 def customer_quarantine(store: TableStore, raw_customers: DataFrame) -> DataFrame:
     """Split current customers into loadable and quarantined rows (with reasons)."""
-    cur = sales.current_customers(raw_customers)
-    shared = (cur.where(F.col("email").isNotNull())
-              .groupBy(F.lower("email").alias("__email"))
+    cur = sales.current_customers(raw_customers).withColumn("__email", F.lower("email"))
+    shared = (cur.where(F.col("__email").isNotNull()).groupBy("__email")
               .agg(F.count(F.lit(1)).alias("__holders"))
               .where(F.col("__holders") > 1))
-    tagged = cur.join(shared, F.lower(cur["email"]) == shared["__email"], "left")
+    # An address shared by a large share of the customers is salted.
+    hot = hot_key_salts(raw_customers.select(F.lower("email").alias("__email")), "__email")
+    tagged = lookup_join(cur, shared, "__email", "left", hot=hot)
     reasons = checks.rule_reasons(sales.CUSTOMER_ROW_RULES,
                                   {"unique:email": F.col("__holders").isNotNull()})
     good, bad = checks.split_quarantine(tagged, reasons)

@@ -166,3 +166,17 @@ def test_custom_rule_counts_like_a_built_in_rule(spark):
     rows = {r["check_name"]: (r["failing_rows"], r["failing_groups"]) for r in
             checks.contract_report({"t": df}, {"t": [custom, checks.Positive("amount")]}).collect()}
     assert rows == {"non_positive": (3, 2), "positive": (3, 2)}
+
+
+def test_shared_email_held_by_many_customers_is_flagged_for_each(spark, fixture_tables):
+    from martsmith.plans.quality import customer_quarantine
+    # Made-up shared address: 8 of the 20 customers, in two spellings.
+    customers = fixture_tables["raw_customers"].withColumn(
+        "email",
+        F.when(F.col("customer_id") <= "CUST-00004", F.lit("Shop@example.com"))
+        .when(F.col("customer_id") <= "CUST-00008", F.lit("shop@example.com"))
+        .otherwise(F.col("email")))
+    store = TableStore(spark, new_run_dir(spark, "shared_email"))
+    bad = {r["customer_id"]: r["reasons"] for r in customer_quarantine(store, customers).collect()}
+    assert len(bad) == 8 and all(v == ["unique:email"] for v in bad.values())
+    assert store.read("customers_loadable").count() == 12
