@@ -26,6 +26,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.operators.joins import lookup_join
+
 REPORT_SCHEMA = ("table_name string, column_name string, check_name string, "
                  "failing_rows bigint, failing_groups bigint, status string")
 
@@ -102,16 +104,18 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) ->
             .groupBy(c.alias("rejected_value")).agg(F.count(F.lit(1)).alias("row_count")))
 
 
-def check_relationships(child: DataFrame, column: str, parent: DataFrame, field_: str) -> DataFrame:
+def check_relationships(child: DataFrame, column: str, parent: DataFrame, field_: str,
+                        hot: dict | None = None) -> DataFrame:
     """Child rows whose non-NULL ``column`` has no equal ``field_`` in the parent.
 
     The parent is reduced to its distinct keys before the anti join, so a
-    parent listing a key many times costs one row per key.
+    parent listing a key many times costs one row per key. Child values that
+    hold a large share of the rows are salted (:func:`lookup_join`); ``hot``
+    may carry their salt counts when they are already known.
     """
-    keys = parent.select(F.col(field_).alias("__parent_key")).where(
-        F.col("__parent_key").isNotNull()).distinct()
+    keys = parent.select(F.col(field_).alias(column)).where(F.col(column).isNotNull()).distinct()
     c = child.where(F.col(column).isNotNull())
-    return c.join(keys, c[column] == keys["__parent_key"], "left_anti")
+    return lookup_join(c, keys, column, "left_anti", hot=hot)
 
 
 def check_positive(df: DataFrame, column: str) -> DataFrame:

@@ -97,15 +97,17 @@ def lookup_join(fact: DataFrame, dims: DataFrame | list[DataFrame], key: str,
     """Join ``fact`` to one or more dimensions on ``key``, salting hot keys.
 
     Equal to ``fact.join(d1, key, how).join(d2, key, how)...`` for ``how`` in
-    ``left`` and ``inner``. ``hot`` maps hot values to salt counts; it may be
+    ``left``, ``inner``, ``left_semi`` and ``left_anti`` (a hot key's
+    dimension rows are present under every salt, so a fact row finds its
+    match whatever its salt). ``hot`` maps hot values to salt counts; it may be
     counted once on the raw feed the fact comes from, which is cheaper than
     counting a derived fact. Any map gives the same rows; it only changes
     how the work is spread. When the copies of hot dimension rows would
     exceed ``max_copied_rows``, the plain join runs and adaptive execution
     splits skewed partitions instead.
     """
-    if how not in ("left", "inner"):
-        raise ValueError("lookup_join supports left and inner joins")
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError("lookup_join supports left, inner, left_semi and left_anti joins")
     dims = [dims] if isinstance(dims, DataFrame) else list(dims)
     if hot is None:
         hot = hot_key_salts(fact, key, hot_share)

@@ -74,3 +74,14 @@ def test_too_many_copies_fall_back_to_a_plain_join(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "__salt" not in plan
     assert out.count() == fact.count()
+
+
+def test_salted_semi_and_anti_joins_equal_plain_ones(spark):
+    fact = _fact(spark)
+    dim_a, _ = _dims(spark)
+    keys = dim_a.select("key")
+    salts = hot_key_salts(fact, "key", 0.05, partitions=8)
+    for how in ("left_semi", "left_anti"):
+        plain = fact.join(keys, "key", how)
+        salted = lookup_join(fact, keys, "key", how, hot=salts)
+        assert reconcile(plain, salted.select(*plain.columns)).count() == 0
