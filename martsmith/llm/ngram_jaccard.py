@@ -12,14 +12,15 @@ n-grams to more than H segments, so two similar sets agree in whole segments:
   half as many segments. One of them then differs in at most one n-gram, so each content is also
   indexed with any one n-gram deleted.
 
-Sets that share a key are compared exactly. Copies (equal sets) take part once. A set with a
-shared key joins the group of the smallest set that has the key, and groups are compared in
+Copies (equal sets) take part once. A set with a shared key joins the group of the smallest set
+that has the key. Within groups, sets stay together if they agree in as many segments as similar
+sets must; only the families found so have their texts compared, exactly. Both comparisons run in
 blocks of bounded size, so neither a frequent key nor a large group lands in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -167,8 +168,13 @@ def _cheapest(costs: np.ndarray):
     return run
 
 
-def similar_pairs(code: np.ndarray, starts: np.ndarray, root: np.ndarray, num: int, den: int) -> list[tuple[int, int]]:
-    """Links that join sets of different roots; links within what is already joined are left out."""
+def linking_pairs(code: np.ndarray, starts: np.ndarray, root: np.ndarray,
+                  linked: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs of sets that join different roots; pairs within what is already joined are left out.
+
+    `linked(a, others, common)` says which of the others set `a` is linked with, given the number
+    of elements they share.
+    """
     n = len(starts) - 1
     parent = {int(r): int(r) for r in root}
 
@@ -179,12 +185,11 @@ def similar_pairs(code: np.ndarray, starts: np.ndarray, root: np.ndarray, num: i
         return x
 
     _, token = np.unique(code, return_inverse=True)
-    sizes, links = np.diff(starts), []
+    links = []
     held = np.zeros(len(token) + 1, bool)
     label = np.array([find(int(r)) for r in root])
     for a in range(n):
         other = np.flatnonzero(label != label[a])
-        other = other[(sizes[other] * den >= num * sizes[a]) & (sizes[other] * num <= den * sizes[a])]
         other = other[other > a]
         if not len(other):
             continue
@@ -193,7 +198,7 @@ def similar_pairs(code: np.ndarray, starts: np.ndarray, root: np.ndarray, num: i
         hits = np.concatenate([[0], np.cumsum(held[token])])
         held[mine] = False
         common = hits[starts[other + 1]] - hits[starts[other]]
-        for b in other[den * common >= num * (sizes[a] + sizes[other] - common)]:
+        for b in other[linked(a, other, common)]:
             x, y = find(int(label[a])), find(int(label[b]))
             if x != y:
                 parent[max(x, y)] = min(x, y)
@@ -202,19 +207,36 @@ def similar_pairs(code: np.ndarray, starts: np.ndarray, root: np.ndarray, num: i
     return links
 
 
-def _compare(size: int, num: int, den: int):
+def _links(ids: np.ndarray, pairs: list[tuple[int, int]]) -> pa.Table:
+    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+    return pa.table({"a": ids[a], "b": ids[b]})
+
+
+def _compare_keys(table: pa.Table) -> pa.Table:
+    """Link sets that share as many keys as similar sets do at least."""
+    table = table.combine_chunks()
+    keys, agree = table["keys"].combine_chunks(), table["agree"].to_numpy()
+    keys = keys.chunk(0) if isinstance(keys, pa.ChunkedArray) else keys
+    starts = keys.offsets.to_numpy()
+    pairs = linking_pairs(keys.values.to_numpy()[starts[0] : starts[-1]], starts - starts[0], table["root"].to_numpy(),
+                          lambda a, other, common: common >= np.minimum(agree[a], agree[other]))
+    return _links(table["id"].to_numpy(), pairs)
+
+
+def _compare_texts(size: int, num: int, den: int):
+    """Link texts whose n-gram sets are similar."""
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, root = table["id"].to_numpy(), table["root"].to_numpy()
-        codes, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        codes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for column in table["text"].chunks:
             for texts in chunks(column):
                 code, starts = ngram_sets(texts, size)
                 codes.append(code)
                 sizes.append(np.diff(starts))
-        links = similar_pairs(np.concatenate(codes), np.cumsum(np.concatenate(sizes)), root, num, den)
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": ids[a], "b": ids[b]})
+        n = np.concatenate(sizes)
+        pairs = linking_pairs(np.concatenate(codes), np.append(0, np.cumsum(n)), table["root"].to_numpy(),
+                              lambda a, other, common: den * common >= num * (n[a] + n[other] - common))
+        return _links(table["id"].to_numpy(), pairs)
 
     return run
 
@@ -250,9 +272,17 @@ def similar_components(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     own = sets.where("own")
     classes = own.where("n > 0").groupBy("code_a", "code_b").agg(F.min("id").alias("first_id"), F.max("n").alias("n"))
     members = stored(groups.join(classes.where("first_id is not null"), F.col("set") == F.col("code_a"))
-                     .select("lead", F.col("first_id").alias("id"), "n"), "ngram-groups")
-    links = _verify(texts, members, size, num, den)
-    roots = connected_components(links)
+                     .select("lead", F.col("first_id").alias("id")).distinct(), "ngram-groups")
+    chosen = broadcast_if_small(members.select("id").distinct())
+    agree = (F.size("keys") - F.col("needed") + 1).alias("agree")
+    cards = stored(sets.where("needed > 0").select("id", agree, "keys").join(chosen, "id"), "ngram-keys")
+    lengths = cards.groupBy("id").agg(F.sum(F.size("keys")).alias("n"))
+    families = connected_components(_link_groups(members.join(lengths, "id").select("lead", "id", "n"), cards, _compare_keys))
+
+    first = classes.where("first_id is not null").groupBy(F.col("first_id").alias("id")).agg(F.sum("n").alias("n"))
+    members = stored(families.select(F.col("root").alias("lead"), F.col("node").alias("id")).join(first, "id").select("lead", "id", "n"), "ngram-families")
+    wanted = stored(texts.where("text is not null").join(broadcast_if_small(members.select("id")), "id"), "ngram-texts")
+    roots = connected_components(_link_groups(members, wanted, _compare_texts(size, num, den)))
 
     named = (classes.join(roots, F.col("first_id") == F.col("node"), "left")
              .select("code_a", "code_b", F.coalesce("root", "first_id").alias("component")))
@@ -263,23 +293,20 @@ def similar_components(docs: DataFrame, size: int = 5, num: int = 80, den: int =
                                   F.col("id").alias("component_id")))
 
 
-def _verify(texts: DataFrame, members: DataFrame, size: int, num: int, den: int) -> DataFrame:
-    """Links between members of each group, found by comparing their whole sets.
+def _link_groups(members: DataFrame, payload: DataFrame, compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links `(a, b)` between members `(lead, id, n)` of each group, found by `compare` from their payload.
 
-    First each block of a group is compared within itself and with the group's leading sets. Only
+    First each block of a group is compared within itself and with the group's first member. Only
     groups of several blocks that are still not joined then compare their blocks with one another.
     """
     blocks = members.groupBy("lead").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("blocks"),
                                          F.min("id").alias("first"))
     placed = stored(members.join(blocks, "lead").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")), "ngram-blocks")
-    wanted = texts.join(broadcast_if_small(placed.select("id").distinct()), "id")
-    wanted = stored(wanted.where("text is not null"), "ngram-texts")
-    compare = _compare(size, num, den)
 
     everywhere = F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     within = placed.select("lead", "id", F.explode(everywhere).alias("tile"))
-    links = stored(within.join(wanted, "id").withColumn("root", F.col("id"))
+    links = stored(within.join(payload, "id").withColumn("root", F.col("id"))
                    .groupBy("lead", "tile").applyInArrow(compare, "a long, b long"), "ngram-links")
     large = placed.where("blocks > 1")
     if large.isEmpty():
@@ -292,7 +319,7 @@ def _verify(texts: DataFrame, members: DataFrame, size: int, num: int, den: int)
                         lambda k: F.struct(F.least(k, "block").alias("i"), F.greatest(k, "block").alias("j")))
     across = (large.join(open_groups.select("lead"), "lead")
               .select("lead", "id", "root", F.explode(tiles).alias("tile")).where("tile.i < tile.j"))
-    return links.unionByName(across.join(wanted, "id").groupBy("lead", "tile").applyInArrow(compare, "a long, b long"))
+    return links.unionByName(across.join(payload, "id").groupBy("lead", "tile").applyInArrow(compare, "a long, b long"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
