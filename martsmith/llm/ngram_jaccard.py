@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.llm.components import connected_components
@@ -33,6 +33,8 @@ from martsmith.llm.words import Texts, chunks, find_words, mix, windows
 
 #: Entries of the table that estimates how many sets hold a key.
 COST_ENTRIES = 1 << 18
+#: Rows of a key that very many sets hold are dealt to this many tasks.
+SALTS = 256
 #: Share of segments that a set may leave out.
 SPARE = 0.15
 #: Plain bands need this many n-grams in a segment of their smallest set.
@@ -148,7 +150,12 @@ def _describe(size: int, num: int, den: int):
 
 
 def _cheapest(costs: np.ndarray):
-    """Of each set, the needed keys that the fewest sets hold; each set once in a batch."""
+    """Of each set, the needed keys that the fewest sets hold; each set once in a batch.
+
+    Keys held by far more sets than most get a salt from the set.
+    """
+    frequent = costs > 1000 + 20 * costs.mean()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             code, own, needed = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(3))
@@ -163,7 +170,9 @@ def _cheapest(costs: np.ndarray):
             order = np.lexsort((keys, cost, row))
             rank = np.arange(len(order)) - (starts[:-1] - starts[0])[row]
             kept = order[(rank < needed[row]) & once[row]]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[kept]), pa.array(code[row[kept]])], ["key", "set"])
+            key, holder = keys[kept], code[row[kept]]
+            salt = np.where(frequent[key.view(np.uint64) % _U(COST_ENTRIES)], 1 + holder.view(np.uint64) % _U(SALTS), 0).astype(np.int16)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(salt), pa.array(holder)], ["key", "salt", "set"])
 
     return run
 
@@ -264,10 +273,13 @@ def similar_components(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     costs = np.zeros(COST_ENTRIES, np.int64)
     costs[held["entry"].to_numpy(np.int64)] = held["count"].to_numpy(np.int64)
 
-    keyed = sets.select("code_a", "own", "needed", "keys").mapInArrow(_cheapest(costs), "key long, set long")
-    shared = (keyed.groupBy("key").agg(F.min("set").alias("lead"), F.max("set").alias("last"))
-              .where("lead <> last").select("key", "lead"))
-    groups = keyed.join(shared, "key").select("lead", "set").distinct()
+    keyed = sets.select("code_a", "own", "needed", "keys").mapInArrow(_cheapest(costs), "key long, salt short, set long")
+    alike = Window.partitionBy("key", "salt")  # one shuffle finds the shared keys and their sets
+    held = keyed.select("*", F.min("set").over(alike).alias("lead"), F.max("set").over(alike).alias("last"))
+    held = stored(held.where("salt > 0 or lead <> last"), "shared-keys")
+    whole = held.where("salt > 0").groupBy("key").agg(F.min("lead").alias("lead"), F.max("last").alias("last")).where("lead <> last")
+    groups = held.where("salt = 0").select("lead", "set").unionByName(
+        held.where("salt > 0").select("key", "set").join(whole.select("key", "lead"), "key").select("lead", "set")).distinct()
 
     own = sets.where("own")
     classes = own.where("n > 0").groupBy("code_a", "code_b").agg(F.min("id").alias("first_id"), F.max("n").alias("n"))

@@ -28,7 +28,7 @@ from martsmith.llm.words import SpanHash, Texts, chunks, find_words
 STEPS = (3, 5, 7)
 LEVELS = len(STEPS) + 1
 #: Entries of a step's count tables.
-SLOTS = 1 << 18
+SLOTS = 1 << 17
 DISCOUNT = 0.75
 #: Log-likelihood ratio from which an expression speaks for toxicity.
 MARGIN = 2.0
