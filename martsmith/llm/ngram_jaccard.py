@@ -7,7 +7,8 @@ n-grams to more than H segments, so two similar sets agree in whole segments:
 * **Plain bands** have H + 1 + x segments. Similar sets share at least x + 1 of them, so each set
   may leave out its x costliest segments and still shares one with every similar set. The cost of
   a segment's content is how many sets hold it, estimated by a count table of fixed size; empty
-  segments and widespread passages are therefore not looked up.
+  segments and widespread passages are therefore not looked up. And a set that shares fewer than
+  x + 1 segments with all others together is similar to none.
 * **Bands of small sets**, whose segments would hold too few n-grams to tell texts apart, get
   half as many segments. One of them then differs in at most one n-gram, so each content is also
   indexed with any one n-gram deleted.
@@ -149,10 +150,11 @@ def _describe(size: int, num: int, den: int):
     return run
 
 
-def _cheapest(costs: np.ndarray):
-    """Of each set, the needed keys that the fewest sets hold; each set once in a batch.
+def _deal_keys(costs: np.ndarray):
+    """Rows for all keys of each set, each set once in a batch.
 
-    Keys held by far more sets than most get a salt from the set.
+    `cheap` marks the needed keys that the fewest sets hold, `agree` is how many keys similar sets
+    share (negative for the set's second band), and keys held by far more sets than most get a salt.
     """
     frequent = costs > 1000 + 20 * costs.mean()
 
@@ -161,18 +163,22 @@ def _cheapest(costs: np.ndarray):
             code, own, needed = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(3))
             lists = batch.column(3)
             starts = lists.offsets.to_numpy()
+            sizes = np.diff(starts)
             keys = lists.values.to_numpy()[starts[0] : starts[-1]]
-            row = np.repeat(np.arange(len(code)), np.diff(starts))
+            row = np.repeat(np.arange(len(code)), sizes)
             _, first = np.unique(np.stack([code, own.astype(np.int64)]), axis=1, return_index=True)
             once = np.zeros(len(code), bool)
             once[first] = True
-            cost = costs[keys.view(np.uint64) % _U(COST_ENTRIES)]
-            order = np.lexsort((keys, cost, row))
-            rank = np.arange(len(order)) - (starts[:-1] - starts[0])[row]
-            kept = order[(rank < needed[row]) & once[row]]
-            key, holder = keys[kept], code[row[kept]]
-            salt = np.where(frequent[key.view(np.uint64) % _U(COST_ENTRIES)], 1 + holder.view(np.uint64) % _U(SALTS), 0).astype(np.int16)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(salt), pa.array(holder)], ["key", "salt", "set"])
+            entry = keys.view(np.uint64) % _U(COST_ENTRIES)
+            order = np.lexsort((keys, costs[entry], row))
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order)) - (starts[:-1] - starts[0])[row]
+            agree = (sizes - needed + 1) * np.where(own, 1, -1)
+            kept = once[row]
+            holder = code[row]
+            salt = np.where(frequent[entry], 1 + holder.view(np.uint64) % _U(SALTS), 0)
+            columns = {"key": keys, "salt": salt.astype(np.int16), "set": holder, "agree": agree[row].astype(np.int32), "cheap": rank < needed[row]}
+            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in columns.values()], list(columns))
 
     return run
 
@@ -273,13 +279,16 @@ def similar_components(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     costs = np.zeros(COST_ENTRIES, np.int64)
     costs[held["entry"].to_numpy(np.int64)] = held["count"].to_numpy(np.int64)
 
-    keyed = sets.select("code_a", "own", "needed", "keys").mapInArrow(_cheapest(costs), "key long, salt short, set long")
+    keyed = sets.select("code_a", "own", "needed", "keys").mapInArrow(
+        _deal_keys(costs), "key long, salt short, set long, agree int, cheap boolean")
     alike = Window.partitionBy("key", "salt")  # one shuffle finds the shared keys and their sets
-    held = keyed.select("*", F.min("set").over(alike).alias("lead"), F.max("set").over(alike).alias("last"))
-    held = stored(held.where("salt > 0 or lead <> last"), "shared-keys")
-    whole = held.where("salt > 0").groupBy("key").agg(F.min("lead").alias("lead"), F.max("last").alias("last")).where("lead <> last")
-    groups = held.where("salt = 0").select("lead", "set").unionByName(
-        held.where("salt > 0").select("key", "set").join(whole.select("key", "lead"), "key").select("lead", "set")).distinct()
+    held = keyed.select("*", F.min("set").over(alike).alias("low"), F.max("set").over(alike).alias("high"))
+    held = stored(held.where("salt > 0 or low <> high").drop("low", "high"), "shared-keys")
+    # A set with fewer shared keys than similar sets have in common is similar to none.
+    able = held.groupBy("set", "agree").agg(F.count_distinct("key").alias("n")).where("n >= abs(agree)").select("set", "agree")
+    cheap = stored(held.where("cheap").join(able, ["set", "agree"]).select("key", "set").distinct(), "cheap-keys")
+    leads = cheap.groupBy("key").agg(F.min("set").alias("lead"), F.max("set").alias("last")).where("lead <> last")
+    groups = cheap.join(leads, "key").select("lead", "set").distinct()
 
     own = sets.where("own")
     classes = own.where("n > 0").groupBy("code_a", "code_b").agg(F.min("id").alias("first_id"), F.max("n").alias("n"))
