@@ -38,8 +38,10 @@ COST_ENTRIES = 1 << 18
 SALTS = 256
 #: Share of segments that a set may leave out.
 SPARE = 0.15
+#: Largest size of a band over its smallest.
+BAND = 1.6
 #: Plain bands need this many n-grams in a segment of their smallest set.
-LEAST_CONTENT = 3
+LEAST_CONTENT = 2
 #: N-grams compared at once: large groups are split into blocks of about this size.
 BLOCK_NGRAMS = 1 << 19
 
@@ -52,7 +54,7 @@ class Bands:
     def __init__(self, num: int, den: int, longest: int):
         starts = [1]
         while starts[-1] <= longest:
-            starts.append(max(starts[-1] + 1, int(starts[-1] * 1.3), -(-starts[-1] * den // num)))
+            starts.append(max(starts[-1] + 1, int(starts[-1] * BAND), -(-starts[-1] * den // num)))
         self.num, self.den = num, den
         self.starts = np.array(starts)
         top = np.append(self.starts[1:], self.starts[-1] * 2) - 1
