@@ -12,7 +12,7 @@ from martsmith.llm.words import SpanHash, Texts, chunks, find_words
 #: Distinct pieces kept before the encoder starts afresh.
 MAX_PIECES = 1 << 20
 #: Bytes of text encoded at once.
-TEXT_BYTES = 1 << 22
+TEXT_BYTES = 1 << 21
 
 #: First two bytes of white space beyond ASCII, and of some other characters.
 _WIDE_SPACES = [(0xC2, 0x85), (0xC2, 0xA0), (0xE1, 0x9A), (0xE2, 0x80), (0xE2, 0x81), (0xE3, 0x80)]

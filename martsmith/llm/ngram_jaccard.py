@@ -42,8 +42,10 @@ SPARE = 0.15
 BAND = 1.6
 #: Plain bands need this many n-grams in a segment of their smallest set.
 LEAST_CONTENT = 2
+#: Sets whose keys are ranked at once.
+BATCH_SETS = 2048
 #: N-grams compared at once: large groups are split into blocks of about this size.
-BLOCK_NGRAMS = 1 << 19
+BLOCK_NGRAMS = 1 << 18
 
 _U = np.uint64
 
@@ -161,12 +163,12 @@ def _deal_keys(costs: np.ndarray):
     frequent = costs > 1000 + 20 * costs.mean()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, BATCH_SETS) for b in batches for k in range(0, b.num_rows, BATCH_SETS)):
             code, own, needed = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(3))
             lists = batch.column(3)
             starts = lists.offsets.to_numpy()
             sizes = np.diff(starts)
-            keys = lists.values.to_numpy()[starts[0] : starts[-1]]
+            keys = lists.values.to_numpy()[starts[0] : starts[-1]]  # offsets of a slice don't start at 0
             row = np.repeat(np.arange(len(code)), sizes)
             _, first = np.unique(np.stack([code, own.astype(np.int64)]), axis=1, return_index=True)
             once = np.zeros(len(code), bool)
