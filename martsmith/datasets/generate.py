@@ -2,9 +2,9 @@
 
 Every table is ``spark.range(1, n + 1)`` with column expressions, so it is
 generated in parallel with no driver-side rows, and the same size always
-gives the same rows. Identifier widths grow with the size so ids never
-collide. With 20 customers, 50 orders, 50 lines and 10 products the tables
-are the classic clean example data set on which every declared rule passes.
+gives the same rows. Values are drawn by a hash of the row number and stay in
+the same range at any size; identifier widths grow so ids never collide.
+Every declared rule passes on these tables.
 """
 
 from __future__ import annotations
@@ -47,85 +47,101 @@ def _ingest(ts: Column, table: str) -> list[Column]:
             F.md5(file_).alias("_batch_id"), F.date_format(loaded, "yyyy-MM-dd").alias("ingest_date")]
 
 
-def _days(start: str, n: Column) -> Column:
-    # The calendar wraps every ten years, so any size stays within valid dates.
-    return F.date_add(F.lit(start).cast("date"), (n % 3650).cast("int"))
+def _draw(i: Column, purpose: str, n: int) -> Column:
+    """A number from 0 to n - 1 that only depends on the row and the purpose."""
+    return F.pmod(F.xxhash64(i, F.lit(purpose)), F.lit(n))
+
+
+def _moment(i: Column, purpose: str, start: str, days: int) -> Column:
+    """A time within `days` days from `start`."""
+    seconds = F.unix_seconds(F.lit(f"{start} 00:00:00+00:00").cast("timestamp")) + _draw(i, purpose, days * 86_400)
+    return F.to_timestamp_ntz(F.from_unixtime(seconds))
+
+
+def _price(cents: Column) -> Column:
+    return (cents.cast("decimal(18,0)") / 100).cast("decimal(18,3)")
+
+
+def _names(c: Column, values: str) -> Column:
+    words = values.split()
+    return F.element_at(F.array(*map(F.lit, words)), (c % len(words) + 1).cast("int"))
+
+
+def _id(prefix: str, i: Column, n: int, width: int) -> Column:
+    return F.concat(F.lit(prefix), _pad(i, _width(n, width)))
+
+
+CITIES = "Oakland Fresno Austin Dayton Salem Boise Tampa Reno Toledo Mesa"
+FIRST_NAMES = "Ada Bruno Chloe Dario Elif Farah Goran Hana Ivo Jun Kofi Lena"
+LAST_NAMES = "Abbott Brandt Castillo Dumont Eriksen Fischer Gupta Haddad Ito Jansen Kaya"
 
 
 def customers(spark: SparkSession, sizes: Sizes) -> DataFrame:
+    """Customers who signed up in 2023 and changed their profile once in 2024."""
     i = F.col("id")
-    w = _width(sizes.customers, 5)
-    created = _days("2024-01-01", i).cast("timestamp_ntz")
-    updated = _days("2024-06-01", i).cast("timestamp_ntz")
+    first, last = _names(_draw(i, "first", 97), FIRST_NAMES), _names(_draw(i, "last", 89), LAST_NAMES)
+    changed = _moment(i, "profile", "2024-01-01", 300)
     return spark.range(1, sizes.customers + 1).select(
-        F.concat(F.lit("CUST-"), _pad(i, w)).alias("customer_id"),
-        F.concat(F.lit("First"), i.cast("string")).alias("first_name"),
-        F.concat(F.lit("Last"), i.cast("string")).alias("last_name"),
-        F.concat(F.lit("cust-"), i.cast("string"), F.lit("@example.com")).alias("email"),
-        F.concat(F.lit("+1-555-000-"), _pad(i % 10000, 4)).alias("phone"),
-        _pick(i, sales.CUSTOMER_SEGMENTS).alias("segment"),
-        _pick(i, sales.CUSTOMER_TIERS).alias("tier"),
-        F.concat(F.lit("City"), i.cast("string")).alias("city"),
-        F.lit("CA").alias("state"), F.lit("US").alias("country"),
-        created.alias("created_at"), updated.alias("updated_at"),
-        *_ingest(updated, "customers"),
+        _id("CUST-", i, sizes.customers, 5).alias("customer_id"), first.alias("first_name"), last.alias("last_name"),
+        F.lower(F.concat(first, F.lit("."), last, F.lit("."), i.cast("string"), F.lit("@example.org"))).alias("email"),
+        F.concat(F.lit("+1-555-"), _pad(_draw(i, "area", 900) + 100, 3), F.lit("-"), _pad(_draw(i, "phone", 10_000), 4)).alias("phone"),
+        _pick(_draw(i, "segment", 1000), sales.CUSTOMER_SEGMENTS).alias("segment"),
+        _pick(_draw(i, "tier", 1000), sales.CUSTOMER_TIERS).alias("tier"),
+        _names(_draw(i, "home", 1000), CITIES).alias("city"), F.lit("OH").alias("state"), F.lit("US").alias("country"),
+        _moment(i, "sign-up", "2023-01-01", 365).alias("created_at"), changed.alias("updated_at"),
+        *_ingest(changed, "customers"),
     )
 
 
 def orders(spark: SparkSession, sizes: Sizes) -> DataFrame:
+    """Orders of 2025 by any of the customers, between 5 and 2,000 dollars."""
     i = F.col("id")
-    w = _width(sizes.orders, 6)
-    wc = _width(sizes.customers, 5)
-    day = _days("2024-01-01", i)
-    ts = day.cast("timestamp_ntz")
+    placed = _moment(i, "order", "2025-01-01", 360)
+    changed = placed + F.make_dt_interval(F.lit(0), (_draw(i, "delay", 72)).cast("int"))
     return spark.range(1, sizes.orders + 1).select(
-        F.concat(F.lit("ORD-"), _pad(i, w)).alias("order_id"),
-        F.concat(F.lit("CUST-"), _pad(i % sizes.customers + 1, wc)).alias("customer_id"),
-        day.alias("order_date"),
-        _pick(i, sales.ORDER_STATUSES).alias("order_status"),
-        _pick(i, sales.ORDER_CHANNELS).alias("channel"),
-        F.concat(F.lit("City"), i.cast("string")).alias("shipping_city"),
-        F.lit("CA").alias("shipping_state"), F.lit("US").alias("shipping_country"),
-        ts.alias("created_at"), ts.alias("updated_at"),
-        (F.lit(100).cast("decimal(18,3)") + F.lit(10.5).cast("decimal(4,1)") * i)
-        .cast("decimal(18,3)").alias("total_amount"),
-        *_ingest(ts, "orders"),
+        _id("ORD-", i, sizes.orders, 6).alias("order_id"),
+        _id("CUST-", _draw(i, "buyer", sizes.customers) + 1, sizes.customers, 5).alias("customer_id"),
+        placed.cast("date").alias("order_date"),
+        _pick(_draw(i, "status", 1000), sales.ORDER_STATUSES).alias("order_status"),
+        _pick(_draw(i, "channel", 1000), sales.ORDER_CHANNELS).alias("channel"),
+        _names(_draw(i, "ship", 1000), CITIES).alias("shipping_city"),
+        F.lit("OH").alias("shipping_state"), F.lit("US").alias("shipping_country"),
+        placed.alias("created_at"), changed.alias("updated_at"),
+        _price(_draw(i, "total", 199_501) + 500).alias("total_amount"),
+        *_ingest(changed, "orders"),
     )
 
 
 def order_items(spark: SparkSession, sizes: Sizes) -> DataFrame:
+    """Order lines dealt evenly over all orders, each for one of the products."""
     i = F.col("id")
-    qty = (i % 5 + 1).cast("int")
-    price = (F.lit(50) + F.lit(5) * i).cast("decimal(18,3)")
-    ts = _days("2024-01-01", i).cast("timestamp_ntz")
+    quantity, price = (_draw(i, "quantity", 4) + 1).cast("int"), _price(_draw(i, "price", 20_000) + 199)
+    order = (i - 1) % max(sizes.orders, 1) + 1
     return spark.range(1, sizes.order_items + 1).select(
-        F.concat(F.lit("ITEM-"), _pad(i, _width(sizes.order_items, 7))).alias("order_item_id"),
-        F.concat(F.lit("ORD-"), _pad(i, _width(sizes.orders, 6))).alias("order_id"),
-        F.concat(F.lit("PROD-"), _pad(i % sizes.products + 1, _width(sizes.products, 4)))
-        .alias("product_id"),
-        qty.alias("quantity"), price.alias("unit_price"),
-        F.lit(0).cast("decimal(18,3)").alias("discount_pct"),
-        (qty * price).cast("decimal(18,3)").alias("line_total"),
-        *_ingest(ts, "order_items"),
+        _id("ITEM-", i, sizes.order_items, 7).alias("order_item_id"),
+        _id("ORD-", order, sizes.orders, 6).alias("order_id"),
+        _id("PROD-", _draw(i, "product", sizes.products) + 1, sizes.products, 4).alias("product_id"),
+        quantity.alias("quantity"), price.alias("unit_price"), F.lit(0).cast("decimal(18,3)").alias("discount_pct"),
+        (quantity * price).cast("decimal(18,3)").alias("line_total"),
+        *_ingest(_moment(order, "order", "2025-01-01", 360), "order_items"),
     )
 
 
 def products(spark: SparkSession, sizes: Sizes) -> DataFrame:
+    """Products that cost between a half and three quarters of their price."""
     i = F.col("id")
-    created = F.date_add(F.lit("2020-01-01").cast("date"), (i * 30 % 36500).cast("int")).cast(
-        "timestamp_ntz")
+    listed, cents = _moment(i, "listing", "2022-01-01", 700), _draw(i, "list price", 20_000) + 400
+    kind = _draw(i, "kind", 12)
     return spark.range(1, sizes.products + 1).select(
-        F.concat(F.lit("PROD-"), _pad(i, _width(sizes.products, 4))).alias("product_id"),
-        F.concat(F.lit("Product "), i.cast("string")).alias("product_name"),
-        F.concat(F.lit("Category"), (i % 3).cast("string")).alias("category"),
-        F.concat(F.lit("Sub"), (i % 5).cast("string")).alias("subcategory"),
-        F.concat(F.lit("Brand"), (i % 4).cast("string")).alias("brand"),
-        (F.lit(50) + F.lit(10) * i).cast("decimal(18,3)").alias("unit_price"),
-        (F.lit(20) + F.lit(4) * i).cast("decimal(18,3)").alias("cost_price"),
-        (F.lit(1) + F.lit(0.5).cast("decimal(2,1)") * i).cast("decimal(18,3)").alias("weight_kg"),
-        F.when(i % 10 == 0, "False").otherwise("True").alias("is_active"),
-        created.alias("created_at"),
-        *_ingest(created, "products"),
+        _id("PROD-", i, sizes.products, 4).alias("product_id"),
+        F.concat_ws(" ", _names(_draw(i, "look", 1000), "Plain Bright Sturdy Light"), _names(kind, "Lamp Chair Kettle Rug"), i.cast("string")).alias("product_name"),
+        _names(kind, "Lighting Furniture Kitchen Textiles").alias("category"),
+        _names(kind, "Indoor Outdoor Travel").alias("subcategory"),
+        _names(_draw(i, "brand", 1000), "Norden Halcyon Pico Marlow Quill").alias("brand"),
+        _price(cents).alias("unit_price"), _price(F.floor(cents * (_draw(i, "cost", 26) + 50) / 100)).alias("cost_price"),
+        (_price(_draw(i, "weight", 2_000) + 10)).alias("weight_kg"),
+        F.when(_draw(i, "active", 20) == 0, "False").otherwise("True").alias("is_active"), listed.alias("created_at"),
+        *_ingest(listed, "products"),
     )
 
 

@@ -67,7 +67,9 @@ def scd2_snapshot(
 
     * a new key opens a version at its ``updated_at``;
     * a later ``updated_at`` than the open version's closes it and opens a new
-      one, both at that time; an equal or earlier one changes nothing;
+      one, both at that time, or at ``run_ts`` when the open version began later
+      (a key that returned and then sent an older change); an equal or earlier
+      ``updated_at`` changes nothing;
     * with ``invalidate_hard_deletes`` a key missing from the source has its
       open version closed at ``run_ts``;
     * a key that returns after being closed opens at its ``updated_at``, or at
@@ -104,6 +106,7 @@ def scd2_snapshot(
     has_open = F.col(_O + keys[0]).isNotNull()
     upd = F.col(updated_at)
     newer = upd > F.col(_O + "scd_updated_at")
+    change_at = F.when((upd > F.col(_O + "valid_from")) | run_lit.isNull(), upd).otherwise(run_lit)
     bnd = F.col("__boundary")
     new_from = F.when(bnd.isNull() | (upd > bnd) | run_lit.isNull(), upd).otherwise(run_lit)
 
@@ -141,7 +144,7 @@ def scd2_snapshot(
 
     rows = (
         F.when(has_src & ~has_open, F.array(opened(new_from)))
-        .when(has_src & has_open & newer, F.array(kept(upd), opened(upd)))
+        .when(has_src & has_open & newer, F.array(kept(change_at), opened(change_at)))
         .when(~has_src & has_open & F.lit(invalidate_hard_deletes), F.array(kept(run_lit)))
         .otherwise(F.array(kept(F.col(_O + "valid_to"))))
     )
@@ -243,7 +246,7 @@ def point_in_time_join(
     hot key's facts alone.
     """
     keys = _keys(keys)
-    salted = bool(hot) and len(keys) == 1
+    salted = hot is not None and len(keys) == 1
     if salted:
         facts = salt_fact(facts, keys[0], hot)
         history = salt_dimension(history, keys[0], hot)

@@ -133,11 +133,11 @@ def revenue_by_segment_and_tier(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_category_and_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly lines, units and line revenue per product category."""
-    lines = sales.current_lines(_raw(spark, root, RAW_ORDER_ITEMS)).select(
-        "order_id", "product_id", "quantity", "line_total")
-    orders = sales.current_orders(_raw(spark, root, RAW_ORDERS)).select(
+    lines = sales.current_lines(
+        _raw(spark, root, RAW_ORDER_ITEMS), "order_id", "product_id", "quantity", "line_total")
+    orders = sales.current_orders(_raw(spark, root, RAW_ORDERS), "order_date").select(
         "order_id", month_start("order_date").alias("order_month"))
-    products = sales.current_products(_raw(spark, root, RAW_PRODUCTS)).select(
+    products = sales.current_products(_raw(spark, root, RAW_PRODUCTS), "category").select(
         "product_id", "category")
     per_product = (lines.join(orders, "order_id", "inner")
                    .groupBy("order_month", "product_id").agg(
@@ -157,10 +157,10 @@ def margin_by_product(spark: SparkSession, root: str) -> DataFrame:
     Lines are summed per product before the join, and cost is the product's
     cost price times its units, which equals the sum of per-line costs.
     """
-    lines = sales.current_lines(_raw(spark, root, RAW_ORDER_ITEMS))
+    lines = sales.current_lines(_raw(spark, root, RAW_ORDER_ITEMS), "product_id", "quantity", "line_total")
     per_product = lines.groupBy("product_id").agg(
         F.sum("quantity").alias("__units"), F.sum("line_total").alias("__revenue"))
-    products = sales.current_products(_raw(spark, root, RAW_PRODUCTS)).select(
+    products = sales.current_products(_raw(spark, root, RAW_PRODUCTS), "cost_price").select(
         "product_id", "cost_price")
     j = products.join(per_product, "product_id", "left")
     units = F.coalesce(F.col("__units"), F.lit(0)).cast("bigint")
@@ -173,8 +173,8 @@ def margin_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 def lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     """Per current customer: orders, spend and first and last order dates."""
-    customers = sales.current_customers(_raw(spark, root, RAW_CUSTOMERS)).select("customer_id")
-    orders = sales.current_orders(_raw(spark, root, RAW_ORDERS))
+    customers = _raw(spark, root, RAW_CUSTOMERS).select("customer_id").distinct()
+    orders = sales.current_orders(_raw(spark, root, RAW_ORDERS), "customer_id", "total_amount", "order_date")
     per_customer = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("__orders"),
         F.sum(to_cents("total_amount")).alias("__spend"),
@@ -194,7 +194,7 @@ def top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     ``orderBy(...).limit(k)`` keeps a top-``k`` per task and merges them, so
     only ``k`` rows per task leave the aggregation.
     """
-    orders = sales.current_orders(_raw(spark, root, RAW_ORDERS)).where(
+    orders = sales.current_orders(_raw(spark, root, RAW_ORDERS), "customer_id", "total_amount").where(
         F.col("customer_id").isNotNull())
     per_customer = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum(to_cents("total_amount")).alias("spend"))
@@ -209,7 +209,7 @@ def top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def status_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Current orders per status with the lookup's sort order and terminal flag."""
-    counts = sales.current_orders(_raw(spark, root, RAW_ORDERS)).groupBy("order_status").agg(
+    counts = sales.current_orders(_raw(spark, root, RAW_ORDERS), "order_status").groupBy("order_status").agg(
         F.count(F.lit(1)).alias("orders"))
     codes = _raw(spark, root, ORDER_STATUS_CODES).select(
         "order_status", "sort_order", "is_terminal_state")
@@ -319,6 +319,13 @@ def frequent_products(spark: SparkSession, root: str, support: float = 0.01) ->
 # ---------------------------------------------------------------- the same results in SQL
 
 _BY_UPDATE = ("updated_at", "_ingest_timestamp")
+
+
+def _narrow_sql(table: str, key: str, order: tuple[str, ...], *columns: str) -> str:
+    """Current versions judged by the given columns alone, as in jobs that read no others."""
+    return f"({latest_sql(table, key, order, columns=tuple(dict.fromkeys((key, *order, *columns))))})"
+
+
 _CUR_ORDERS = f"({latest_sql(RAW_ORDERS, 'order_id', _BY_UPDATE)})"
 _CUR_CUSTOMERS = f"({latest_sql(RAW_CUSTOMERS, 'customer_id', _BY_UPDATE)})"
 _CUR_LINES = f"({latest_sql(RAW_ORDER_ITEMS, 'order_item_id', ('_ingest_timestamp',))})"
@@ -396,26 +403,26 @@ FROM {_FACT} GROUP BY ALL
 REVENUE_CATEGORY_MONTH_SQL = f"""
 SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS order_month, p.category, count(*) AS lines,
        sum(l.quantity) AS units, sum(l.line_total) AS revenue
-FROM {_CUR_LINES} l JOIN {_CUR_ORDERS} o ON l.order_id = o.order_id
-LEFT JOIN {_CUR_PRODUCTS} p ON l.product_id = p.product_id
+FROM {_narrow_sql(RAW_ORDER_ITEMS, 'order_item_id', _BY_UPDATE[1:], 'order_id', 'product_id', 'quantity', 'line_total')} l JOIN {_narrow_sql(RAW_ORDERS, 'order_id', _BY_UPDATE, 'order_date')} o ON l.order_id = o.order_id
+LEFT JOIN {_narrow_sql(RAW_PRODUCTS, 'product_id', _BY_UPDATE[1:], 'category')} p ON l.product_id = p.product_id
 GROUP BY ALL
 """
 
 MARGIN_SQL = f"""
 WITH l AS (SELECT product_id, sum(quantity) AS units, sum(line_total) AS revenue
-           FROM {_CUR_LINES} GROUP BY product_id)
+           FROM {_narrow_sql(RAW_ORDER_ITEMS, 'order_item_id', _BY_UPDATE[1:], 'product_id', 'quantity', 'line_total')} GROUP BY product_id)
 SELECT p.product_id, coalesce(l.units, 0) AS units, coalesce(l.revenue, 0) AS revenue,
        CASE WHEN p.cost_price IS NOT NULL THEN coalesce(l.units, 0) * p.cost_price END AS cost,
        coalesce(l.revenue, 0)
          - CASE WHEN p.cost_price IS NOT NULL THEN coalesce(l.units, 0) * p.cost_price END AS margin
-FROM {_CUR_PRODUCTS} p LEFT JOIN l ON p.product_id = l.product_id
+FROM {_narrow_sql(RAW_PRODUCTS, 'product_id', _BY_UPDATE[1:], 'cost_price')} p LEFT JOIN l ON p.product_id = l.product_id
 """
 
 LIFETIME_VALUE_SQL = f"""
 WITH o AS (SELECT customer_id, count(*) AS orders,
                   sum(CAST(round(total_amount, 2) AS DECIMAL(12,2))) AS spend,
                   min(order_date) AS first_order_date, max(order_date) AS last_order_date
-           FROM {_CUR_ORDERS} GROUP BY customer_id)
+           FROM {_narrow_sql(RAW_ORDERS, 'order_id', _BY_UPDATE, 'customer_id', 'total_amount', 'order_date')} GROUP BY customer_id)
 SELECT c.customer_id, coalesce(o.orders, 0) AS orders, coalesce(o.spend, 0) AS spend,
        o.first_order_date, o.last_order_date
 FROM {_CUR_CUSTOMERS} c LEFT JOIN o ON c.customer_id = o.customer_id
@@ -427,13 +434,13 @@ SELECT * FROM (
          customer_id, orders, spend
   FROM (SELECT customer_id, count(*) AS orders,
                sum(CAST(round(total_amount, 2) AS DECIMAL(12,2))) AS spend
-        FROM {_CUR_ORDERS} WHERE customer_id IS NOT NULL GROUP BY customer_id))
+        FROM {_narrow_sql(RAW_ORDERS, 'order_id', _BY_UPDATE, 'customer_id', 'total_amount')} WHERE customer_id IS NOT NULL GROUP BY customer_id))
 WHERE rank_no <= 10
 """
 
 STATUS_FUNNEL_SQL = f"""
 SELECT o.order_status, s.sort_order, s.is_terminal_state, count(*) AS orders
-FROM {_CUR_ORDERS} o LEFT JOIN order_status_codes s ON o.order_status = s.order_status
+FROM {_narrow_sql(RAW_ORDERS, 'order_id', _BY_UPDATE, 'order_status')} o LEFT JOIN order_status_codes s ON o.order_status = s.order_status
 GROUP BY ALL
 """
 

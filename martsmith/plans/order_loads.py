@@ -103,11 +103,13 @@ def replay_daily_loads(fact: DataFrame | None, high, raw_orders: DataFrame,
     by_day = Window.orderBy(day)
     w = F.max("__day_max").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     first_day = F.row_number().over(by_day) == 1
+    # A first load without any update time leaves no watermark, so nothing loads after it.
+    started = F.first("__day_max").over(by_day).isNotNull()
     ts_type = raw_orders.schema["updated_at"].dataType
     seed = ts_literal(high, ts_type)
     days = daily.select(
         day,
-        F.greatest(w, seed).alias("__prev_max"),
+        F.when(F.lit(fact is not None) | started, F.greatest(w, seed)).alias("__prev_max"),
         (first_day & F.lit(fact is None)).alias("__full"),
     )
     if fact is not None and high is None:

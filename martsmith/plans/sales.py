@@ -34,24 +34,29 @@ CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "email", "phone",
 # ---------------------------------------------------------------- current versions
 
 
-def current_orders(raw_orders: DataFrame) -> DataFrame:
+def _narrow(feed: DataFrame, columns: tuple[str, ...], *needed: str) -> DataFrame:
+    """The feed with the given columns and those that decide which version is current, or whole if none are given."""
+    return feed.select(*dict.fromkeys((*needed, *columns))) if columns else feed
+
+
+def current_orders(raw_orders: DataFrame, *columns: str) -> DataFrame:
     """One row per order_id: its latest version, all columns unchanged."""
-    return latest_by_update(raw_orders, "order_id")
+    return latest_by_update(_narrow(raw_orders, columns, "order_id", "updated_at", "_ingest_timestamp"), "order_id")
 
 
-def current_customers(raw_customers: DataFrame) -> DataFrame:
+def current_customers(raw_customers: DataFrame, *columns: str) -> DataFrame:
     """One row per customer_id: its latest profile version, all columns unchanged."""
-    return latest_by_update(raw_customers, "customer_id")
+    return latest_by_update(_narrow(raw_customers, columns, "customer_id", "updated_at", "_ingest_timestamp"), "customer_id")
 
 
-def current_products(raw_products: DataFrame) -> DataFrame:
+def current_products(raw_products: DataFrame, *columns: str) -> DataFrame:
     """One row per product_id: the most recently loaded catalog entry."""
-    return latest_by_load(raw_products, "product_id")
+    return latest_by_load(_narrow(raw_products, columns, "product_id", "_ingest_timestamp"), "product_id")
 
 
-def current_lines(raw_order_items: DataFrame) -> DataFrame:
+def current_lines(raw_order_items: DataFrame, *columns: str) -> DataFrame:
     """One row per order_item_id: the most recently loaded line."""
-    return latest_by_load(raw_order_items, "order_item_id")
+    return latest_by_load(_narrow(raw_order_items, columns, "order_item_id", "_ingest_timestamp"), "order_item_id")
 
 
 # ---------------------------------------------------------------- staging

@@ -51,18 +51,20 @@ def infer_types(text: DataFrame, candidates=INFERENCE_ORDER) -> T.StructType:
     """The narrowest type that every non-NULL value of each text column casts to.
 
     One aggregate over the data counts, per column and candidate type, the
-    values that fail ``try_cast``; a column whose values all fail every
-    candidate stays a string. Only the counts return to the driver.
+    values that don't fit; only ``true`` and ``false`` count as booleans. A
+    column that fits no candidate, or has no values, stays a string. Only the counts return to the driver.
     """
     aggs = []
     for c in text.columns:
         col = F.col(c)
         for i, typ in enumerate(candidates):
-            aggs.append(F.count_if(col.isNotNull() & col.try_cast(typ).isNull()).alias(f"{i}:{c}"))
+            fits = F.lower(col).isin("true", "false") if typ == "boolean" else col.try_cast(typ).isNotNull()
+            aggs.append(F.count_if(col.isNotNull() & ~fits).alias(f"{i}:{c}"))
+        aggs.append(F.count(col).alias(f"n:{c}"))
     counts = text.agg(*aggs).first().asDict() if aggs else {}
     fields = []
     for c in text.columns:
-        chosen = next((typ for i, typ in enumerate(candidates) if counts[f"{i}:{c}"] == 0),
+        chosen = next((typ for i, typ in enumerate(candidates) if counts[f"{i}:{c}"] == 0 and counts[f"n:{c}"]),
                       "string")
         fields.append(T.StructField(c, _TYPES[chosen]))
     return T.StructType(fields)

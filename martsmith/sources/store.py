@@ -9,13 +9,11 @@ a stopped job leaves the previous version in force, and the next run simply
 writes a newer version.
 
 State lives under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``); a folder of our own is set only when the session
-has none, as in tests on one machine.
+(``spark.checkpoint.dir``), which every session has to name.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +23,11 @@ _VERSION_PREFIX = "version-"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local one if unset."""
+    """The session's shared checkpoint folder; it has to be set, since executors can't share a local one."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="martsmith-ckpt-"))
-        root = sc.getCheckpointDir()
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

@@ -68,13 +68,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root}/{name}.parquet"
 
 
-def source_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a declared raw table from ``root``.
-
-    A name registered in the session catalog wins over the folder, so the
-    same models run against managed tables in a warehouse.
-    """
-    if spark.catalog.tableExists(name):
+def source_scan(spark: SparkSession, root: str | None, name: str) -> DataFrame:
+    """Read a declared raw table from the folder ``root``, or from the catalog if ``root`` is None."""
+    if root is None:
         return spark.table(name)
     return spark.read.parquet(table_path(root, name))
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from martsmith.functions.columns import to_cents
@@ -98,3 +100,16 @@ def test_audit_sample_filters_before_the_shuffle(spark):
     window_at = text.index("Window")
     filter_at = text.rindex("md5")
     assert filter_at > window_at
+
+
+@pytest.mark.parametrize("job, table, columns", [
+    (analytics.top_customers, "raw_orders", {"order_id", "updated_at", "_ingest_timestamp", "customer_id", "total_amount"}),
+    (analytics.lifetime_value, "raw_customers", {"customer_id"}),
+    (analytics.margin_by_product, "raw_order_items", {"order_item_id", "_ingest_timestamp", "product_id", "quantity", "line_total"}),
+    (analytics.revenue_by_category_and_month, "raw_orders", {"order_id", "updated_at", "_ingest_timestamp", "order_date"}),
+])
+def test_reports_read_only_the_columns_they_need(spark, job, table, columns):
+    plan = job(spark, _root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
+    read = [set(re.findall(r"(\w+)#", re.search(r"FileScan parquet \[([^\]]*)\]", line)[1])) for line in scans]
+    assert read and all(r == columns for r in read)

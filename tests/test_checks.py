@@ -51,22 +51,23 @@ def test_all_80_rules_pass_on_the_clean_fixture(fixture_tables, built):
                       "relationships": 1, "positive": 1}
 
 
-def test_fixture_totals(built):
+def test_the_fact_holds_every_generated_order(fixture_tables, built):
     _, fact = built
     assert fact.count() == 50
-    total = fact.agg(F.sum("order_amount")).first()[0]
-    assert total == decimal.Decimal("18387.50")
-    by_channel = {r["order_channel"]: (r["n"], r["amount"]) for r in fact.groupBy(
-        "order_channel").agg(F.count(F.lit(1)).alias("n"), F.sum("order_amount").alias("amount")
-    ).collect()}
-    assert by_channel == {"web": (12, decimal.Decimal("4476.00")),
-                          "mobile": (13, decimal.Decimal("4712.50")),
-                          "store": (13, decimal.Decimal("4849.00")),
-                          "api": (12, decimal.Decimal("4350.00"))}
-    keys = {r["customer_id"]: r["customer_key"] for r in fact.collect()}
-    assert keys["CUST-00001"] == "c0fc8a590b3763549915b524e7a86249"
-    order_keys = {r["order_id"]: r["order_key"] for r in fact.collect()}
-    assert order_keys["ORD-000001"] == "a029c734933bf949058891ec4e8571f4"
+    total = fixture_tables["raw_orders"].agg(F.sum("total_amount")).first()[0]
+    assert fact.agg(F.sum("order_amount")).first()[0] == total
+    keys = {r["order_id"]: r["order_key"] for r in fact.collect()}
+    assert keys["ORD-000001"] == "a029c734933bf949058891ec4e8571f4"
+
+
+def test_generated_lines_have_an_order_and_a_product_at_any_size(spark):
+    tables = generate_sales_tables(spark, Sizes(customers=30, orders=600, order_items=2400, products=20))
+    lines = tables["raw_order_items"]
+    assert lines.join(tables["raw_orders"], "order_id").join(tables["raw_products"], "product_id").count() == 2400
+    assert {r["count"] for r in lines.groupBy("order_id").count().collect()} == {4}
+    assert lines.where("line_total <= 0 or line_total <> quantity * unit_price").isEmpty()
+    large = tables["raw_orders"].agg(F.max("total_amount")).first()[0]
+    assert 0 < large <= 2000
 
 
 def test_dropping_an_accepted_value_fails_with_rows_and_groups(fixture_tables):
@@ -87,8 +88,9 @@ def test_positive_rule_fails_zero_negative_and_rounded_to_zero(spark):
 
 
 def test_case_variants_pass_source_unique_but_fail_staged_unique(spark, fixture_tables):
+    first = fixture_tables["raw_customers"].where("customer_id = 'CUST-00001'").first()["email"]
     customers = fixture_tables["raw_customers"].withColumn(
-        "email", F.when(F.col("customer_id") == "CUST-00002", "CUST-1@example.com")
+        "email", F.when(F.col("customer_id") == "CUST-00002", first.upper())
         .otherwise(F.col("email")))
     raw = checks.contract_report({"c": customers}, {"c": [checks.Unique("email")]}).first()
     staged = checks.contract_report({"c": sales.stage_customers(customers)},

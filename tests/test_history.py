@@ -181,3 +181,18 @@ def test_change_log_lists_changed_columns_only(spark):
     assert ("A", "city", "x", "y") in log
     assert ("A", "city", "x", "x") not in log
     assert all(o != n for _, _, o, n in log)
+
+
+def test_returned_key_with_a_backdated_change_keeps_intervals_apart(spark):
+    # Made-up customer: present, gone, back, then changed with a time before the return.
+    def source(updated, tier):
+        rows = [(1, tier, updated)] if updated else []
+        return spark.createDataFrame(rows, "id int, tier string, updated string").select(
+            "id", "tier", F.to_timestamp_ntz("updated").alias("updated_at"))
+
+    history = None
+    for run, updated, tier in (("2024-01-02 00:00:00", "2024-01-01 00:00:00", "a"), ("2024-03-01 00:00:00", None, None),
+                               ("2024-04-01 00:00:00", "2024-01-01 00:00:00", "a"), ("2024-05-01 00:00:00", "2024-03-20 00:00:00", "b")):
+        history = scd2_snapshot(history, source(updated, tier), "id", run_ts=run, invalidate_hard_deletes=True)
+    spans = [(r["tier"], str(r["valid_from"])[:10], str(r["valid_to"])[:10]) for r in history.orderBy("valid_from").collect()]
+    assert spans == [("a", "2024-01-01", "2024-03-01"), ("a", "2024-04-01", "2024-05-01"), ("b", "2024-05-01", "None")]

@@ -119,6 +119,16 @@ def test_replay_equals_day_by_day_loads(spark):
         "order_id", "order_status", "updated_at", "loaded_on").collect()) == expected
 
 
+def test_a_first_day_without_update_times_ends_the_replay(spark):
+    import decimal
+    # Made-up feed: the first load has no update time, so there is never a watermark.
+    feed = _orders(spark, [("o1", "pending", None, decimal.Decimal("1"), "2024-01-02 02:00"),
+                           ("o2", "pending", "2024-01-02 10:00", decimal.Decimal("1"), "2024-01-03 02:00"),
+                           ("o3", "pending", "2024-01-03 10:00", decimal.Decimal("1"), "2024-01-04 02:00")])
+    assert [r["order_id"] for r in replay_daily_loads(None, None, feed).collect()] == ["o1"]
+    assert [r[0] for r in _loop(feed)] == ["o1"]
+
+
 def test_existing_empty_fact_loads_nothing(spark):
     feed = _day_feed(spark)
     empty = replay_daily_loads(None, None, feed).limit(0)

@@ -66,14 +66,28 @@ def test_hot_key_rows_spread_over_salts(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
-def test_too_many_copies_fall_back_to_a_plain_join(spark):
+def test_rows_without_a_key_are_spread(spark):
+    # Made-up fact: a third of the keys are NULL.
+    fact = spark.range(0, 3000).select(
+        F.col("id").alias("row_id"), F.when(F.col("id") % 3 > 0, F.concat(F.lit("k"), (F.col("id") % 400).cast("string"))).alias("key"))
+    dim, _ = _dims(spark)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = lookup_join(fact, dim, "key", "left")
+        tasks = joined.where("key IS NULL").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) >= 4 and max(r["count"] for r in tasks) < 500
+        assert joined.count() == 3000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_a_key_is_hot_from_five_average_partitions(spark):
     fact = _fact(spark)
-    dim_a, _ = _dims(spark)
-    out = lookup_join(fact, dim_a, "key", "left",
-                      hot=hot_key_salts(fact, "key", 0.05, partitions=8), max_copied_rows=0)
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "__salt" not in plan
-    assert out.count() == fact.count()
+    assert hot_key_salts(fact, "key", partitions=100) == {"hot": 34}
+    assert hot_key_salts(fact, "key", partitions=10) == {"hot": 4}
 
 
 def test_salted_semi_and_anti_joins_equal_plain_ones(spark):

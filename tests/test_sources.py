@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from martsmith.sources.csv import csv_union_by_name, seed_load
 from martsmith.sources.store import TableStore
+from martsmith.sources.tables import source_scan
 
 SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -68,3 +69,18 @@ def test_types_are_inferred_when_no_schema_is_given(spark):
     assert types == {"id": "string", "qty": "int", "price": "double", "day": "date",
                      "flag": "boolean"}
     assert df.count() == 2
+
+
+def test_ones_are_numbers_and_empty_columns_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,flag,none\n1,true,\n1,FALSE,\n")
+    types = {f.name: f.dataType.simpleString() for f in csv_union_by_name(spark, str(tmp_path)).schema}
+    assert types == {"n": "int", "flag": "boolean", "none": "string"}
+
+
+def test_a_leftover_view_does_not_change_what_a_folder_holds(spark, sf_small):
+    spark.range(3).createOrReplaceTempView("raw_orders")
+    try:
+        assert source_scan(spark, sf_small, "raw_orders").count() > 3
+        assert source_scan(spark, None, "raw_orders").count() == 3
+    finally:
+        spark.catalog.dropTempView("raw_orders")
