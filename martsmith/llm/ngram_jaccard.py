@@ -290,7 +290,8 @@ def similar_components(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     held = stored(held.where("salt > 0 or low <> high").drop("low", "high"), "shared-keys")
     # A set with fewer shared keys than similar sets have in common is similar to none.
     able = held.groupBy("set", "agree").agg(F.count_distinct("key").alias("n")).where("n >= abs(agree)").select("set", "agree")
-    cheap = stored(held.where("cheap").join(able, ["set", "agree"]).select("key", "set").distinct(), "cheap-keys")
+    held = stored(held.join(able, ["set", "agree"]), "able-keys")
+    cheap = held.where("cheap").select("key", "set").distinct()
     leads = cheap.groupBy("key").agg(F.min("set").alias("lead"), F.max("set").alias("last")).where("lead <> last")
     groups = cheap.join(leads, "key").select("lead", "set").distinct()
 
@@ -298,9 +299,10 @@ def similar_components(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     classes = own.where("n > 0").groupBy("code_a", "code_b").agg(F.min("id").alias("first_id"), F.max("n").alias("n"))
     members = stored(groups.join(classes.where("first_id is not null"), F.col("set") == F.col("code_a"))
                      .select("lead", F.col("first_id").alias("id")).distinct(), "ngram-groups")
-    chosen = broadcast_if_small(members.select("id").distinct())
-    agree = (F.size("keys") - F.col("needed") + 1).alias("agree")
-    cards = stored(sets.where("needed > 0").select("id", agree, "keys").join(chosen, "id"), "ngram-keys")
+    # Keys that no other set has can't agree, so only shared ones are compared.
+    cards = held.groupBy("set").agg(F.min(F.abs("agree")).alias("agree"), F.collect_set("key").alias("keys"))
+    cards = stored(cards.join(classes.where("first_id is not null"), F.col("set") == F.col("code_a"))
+                   .select(F.col("first_id").alias("id"), "agree", "keys"), "ngram-keys")
     lengths = cards.groupBy("id").agg(F.sum(F.size("keys")).alias("n"))
     families = connected_components(_link_groups(members.join(lengths, "id").select("lead", "id", "n"), cards, _compare_keys))
 
