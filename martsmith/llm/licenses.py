@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martsmith.llm.tables import broadcast_if_small, read_table, stored
 
 #: Characters of words: ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[\p{Alnum}\x{80}-\x{10FFFF}]+"
 
 #: Phrases reported wherever they stand, with their labels.
 PHRASES = {
@@ -52,12 +52,10 @@ LEAST_SHARE = 0.6
 ABSENT_IDF = 50.0
 
 
-def _postings(spark: SparkSession) -> DataFrame:
+def _indexed_words() -> list[tuple[str, str, int, bool]]:
     """`(word, template, at, exact)` for every indexed word of all templates."""
     wording = [(p, True) for p in dict.fromkeys([*PHRASES, *(key for _, key, _ in NOTICES)])] + [(n, False) for _, _, n in NOTICES]
-    return spark.createDataFrame(
-        [(word, text, at, exact) for text, exact in wording for at, word in enumerate(text.split()) if exact or word not in COMMON],
-        "word string, template string, at int, exact boolean")
+    return [(word, text, at, exact) for text, exact in wording for at, word in enumerate(text.split()) if exact or word not in COMMON]
 
 
 def _row_key() -> list[Column]:
@@ -78,14 +76,17 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    postings = _postings(spark)
-    vocabulary = F.broadcast(postings.groupBy("word").agg(F.max("exact").alias("exact")))
+    indexed = _indexed_words()
+    postings = spark.createDataFrame(indexed, "word string, template string, at int, exact boolean")
 
-    words = rows.select(*_row_key(), F.posexplode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("pos", "found"))
-    lower = F.lower("found")
+    # Each text is split once; later steps read only the notice words and where they stand.
+    words = rows.select("id", *_row_key(), F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    placed = F.transform("words", lambda w, k: F.struct(k.alias("pos"), F.lower(w).alias("word"), F.octet_length(w).alias("bytes")))
     # Templates are ASCII; a letter outside ASCII whose lower case lies inside changes its length.
-    hits = words.where(F.octet_length(lower) == F.octet_length("found")).select("row", "code", "pos", lower.alias("word"))
-    hits = stored(hits.join(vocabulary, "word").select("row", "code", "pos", "word").distinct(), "licence-words")
+    known = F.filter(placed, lambda w: w["word"].isin(sorted({i[0] for i in indexed})) & (F.octet_length(w["word"]) == w["bytes"]))
+    split = stored(words.select("id", "row", "code", F.size("words").cast("long").alias("n_words"), known.alias("hits")), "licence-texts")
+    hits = split.select("row", "code", F.explode("hits").alias("hit")).select("row", "code", "hit.pos", "hit.word")
+    hits = stored(hits.distinct(), "licence-words")
 
     n = docs.count()
     frequency = hits.select("row", "code", "word").distinct().groupBy("word").count()
@@ -119,10 +120,9 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                            F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform(verified, lambda x: x["share"])), F.lit(0.0))).alias("best"))
     merged = broadcast_if_small(stored(merged, "licences"))
 
-    counted = rows.select("id", *_row_key(), F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
     listed = lambda c: F.array_join(F.array_sort(F.array_distinct(c)), ",")
     empty = F.array().cast("array<string>")
-    return counted.join(merged, ["row", "code"], "left").select(
+    return split.drop("hits").join(merged, ["row", "code"], "left").select(
         F.col("id").alias(id_column), "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
         listed(F.coalesce("base", empty)).alias("base_labels"),
         listed(F.concat(F.coalesce("base", empty), F.coalesce("more", empty))).alias("labels"),
