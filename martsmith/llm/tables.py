@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martsmith.operators.joins import lookup_join
 from martsmith.sources.store import new_run_dir
 
+#: Most bits of a filter; fuller filters let more codes through, which a join then sorts out.
+FILTER_BITS = 1 << 26
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table `name` under the folder `root`, which may lie in any store Spark reads."""
@@ -29,3 +34,29 @@ def broadcast_if_small(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
     Beyond it the planner is free to shuffle both sides; the join's rows are the same.
     """
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
+def join_codes(rows: DataFrame, table: DataFrame, key: str, limit: int = 1_000_000) -> DataFrame:
+    """Rows whose `key` is in `table`, with its columns: by broadcast if it is small, else with frequent keys salted."""
+    if table.limit(limit + 1).count() <= limit:
+        return rows.join(F.broadcast(table), key)
+    return lookup_join(rows, table, key, "inner")
+
+
+def code_filter(codes: DataFrame) -> np.ndarray:
+    """Bits that are set for each code in the one column of `codes`, to leave out most others before a join."""
+    bits = 1 << 16
+    while bits < min(32 * codes.count(), FILTER_BITS):
+        bits *= 2
+    # A code is an unsigned number kept in a signed column; the number of bits divides 2 to the 64th.
+    slots = codes.select(F.pmod(F.col(codes.columns[0]), F.lit(bits)).alias("slot"))
+    found = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 AS int)))").alias("bits")).toPandas()
+    out = np.zeros(bits // 64, np.int64)
+    out[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return out.view(np.uint64)
+
+
+def may_hold(wanted: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Whether each code may be one of those behind the filter `wanted`; it is never False for one that is."""
+    slot = codes % np.uint64(64 * len(wanted))
+    return (wanted[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0

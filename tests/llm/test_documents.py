@@ -24,6 +24,17 @@ def test_toxicity_without_examples_is_low(spark):
     assert len(scores) == len(rows()) and all(0 <= r["score"] < 0.5 for r in scores)
 
 
+def test_unknown_words_stay_neutral_beside_a_large_vocabulary(spark):
+    # Made-up words: 200,000 in toxic texts, and texts of Greek words that no labelled text has.
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    word = lambda k: letters[k % 36] + letters[k // 36 % 36] + letters[k // 1296 % 36] + str(k)
+    labelled = [(" ".join(word(k) for k in range(n, 200_000, 20)), 1) for n in range(20)] + [(f"plain text {n}", 0) for n in range(20)]
+    greek = [(i, " ".join(chr(945 + i) + chr(945 + k) + "ω" for k in range(20)), None) for i in range(20)]
+    docs = table(spark, [*greek, (99, " ".join(word(k) for k in range(50)), None)])
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, spark.createDataFrame(labelled, "text string, toxic int")).collect()}
+    assert len({scores[i] for i in range(20)}) == 1
+
+
 def test_personal_data_and_the_names_beside_it(spark):
     # Made-up people and numbers.
     docs = table(spark, [(i, f"note {i}: {'Smithson' if i % 10 == 0 else 'nobody'} at {'+1 555 123 4567' if i % 10 == 0 else 'home'} w{i} x{i}", None) for i in range(60)] + [(99, None, None)])
