@@ -55,11 +55,13 @@ class Bands:
 
     def __init__(self, num: int, den: int, longest: int):
         starts = [1]
-        while starts[-1] <= longest:
+        # One start more than there are bands: the band after the longest set's is in use too, and
+        # each band has to end at the same size whatever the longest set is.
+        while len(starts) < 3 or starts[-2] <= longest:
             starts.append(max(starts[-1] + 1, int(starts[-1] * BAND), -(-starts[-1] * den // num)))
         self.num, self.den = num, den
-        self.starts = np.array(starts)
-        top = np.append(self.starts[1:], self.starts[-1] * 2) - 1
+        self.starts = np.array(starts[:-1])
+        top = np.array(starts[1:]) - 1
         self.needed = 2 * top * (den - num) // (den + num) + 1
         self.segments = self.needed + np.ceil(self.needed * SPARE).astype(np.int64)
         self.deletes = self.starts < LEAST_CONTENT * self.segments

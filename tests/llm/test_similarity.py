@@ -35,6 +35,12 @@ def test_components_equal_comparing_all_pairs(spark, size, num):
     assert got == _components(size, num)
 
 
+def test_near_copies_on_both_sides_of_a_band_meet_from_separate_partitions(spark):
+    # 900 and 940 n-grams, each text the longest of its own partition.
+    docs = [table(spark, [(i, " ".join(f"w{k}" for k in range(n + 2)), None)]) for i, n in ((1, 900), (2, 940))]
+    assert {r[0]: r[2] for r in similar_components(docs[0].union(docs[1]), 3, 90).collect()} == {1: 1, 2: 1}
+
+
 def test_one_of_each_similar_group_stays(spark):
     kept = {r["doc_id"] for r in drop_similar(table(spark)).collect()}
     assert kept == {i for i, (_, c) in _components(5, 80).items() if i == c}
