@@ -3,7 +3,7 @@
 Addresses and numbers are found by their form. Other words can still identify them: a name that
 only occurs beside one phone number discloses it. The corpus says how much. For a protected value
 e and a term t near it, the pointwise mutual information `log(N n(e,t) / (n(e) n(t)))` is compared
-with the information content of the value, `log(N / n(e))`, where n counts documents. A term that
+with the information content of the value, `log(N / n(e))`, where n counts different texts. A term that
 discloses more than the threshold, in several different places, is a finding too. Findings are
 then generalised to their kind or removed.
 """
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.llm.tables import broadcast_if_small, read_table, stored
+from martsmith.llm.tables import broadcast_if_small, code_filter, may_hold, read_table, stored
 from martsmith.llm.words import chunks, find_words
 
 #: Kinds of values found by form, in the order in which they are listed, and the kind of disclosing terms.
@@ -31,8 +31,6 @@ NEAR = 5
 DISCLOSURE = 0.8
 #: Different surroundings in which value and term have to meet.
 LEAST_PLACES = 2
-#: Bits of the filter that tells which words need counting.
-FILTER_BITS = 1 << 22
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -117,21 +115,22 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = find_values(text)
             rows.append((found, _surroundings(text, found) if found else []))
         yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array([[dict(zip(("kind", "begin", "end"), f)) for f in r[0]] for r in rows], spans),
-            pa.array([r[1] for r in rows], near)], ["id", "spans", "near"])
+            batch.column(0), batch.column(2), pa.array([[dict(zip(("kind", "begin", "end"), f)) for f in r[0]] for r in rows], spans),
+            pa.array([r[1] for r in rows], near)], ["id", "copy", "spans", "near"])
 
 
-def _count_words(wanted: np.ndarray):
-    """Documents that hold each word that may be needed: `(word, documents)` for a run of texts."""
+def _held_words(wanted: np.ndarray):
+    """Each text's distinct words that may need counting."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in chunks(batch.column(0)):
+            for texts in chunks(batch.column(1)):
                 words = find_words(texts, lower=False)
-                slot = (words.code % np.uint64(FILTER_BITS)).astype(np.int64)
-                some = np.flatnonzero((wanted[slot >> 3] >> (slot & 7)) & 1)
-                pairs = np.unique(np.stack([words.code[some], words.text[some].astype(np.uint64)]), axis=1)
-                code, count = np.unique(pairs[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(count)], ["code", "documents"])
+                some = may_hold(wanted, words.code)
+                text, code = np.unique(np.stack([words.text[some].astype(np.uint64), words.code[some]]), axis=1)
+                starts = np.searchsorted(text, np.arange(texts.count + 1, dtype=np.uint64))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(texts.first, texts.count),
+                    pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(code.view(np.int64)))], ["copy", "codes"])
 
     return run
 
@@ -152,25 +151,23 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     document was copied. Rows with equal id and text get equal results; other columns are ignored,
     and an empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("copy"))
     kind = rows.schema["id"].dataType.simpleString()
-    found = stored(rows.mapInArrow(_find, f"id {kind}, {_FOUND}"), "personal-data")
+    found = stored(rows.mapInArrow(_find, f"id {kind}, copy long, {_FOUND}"), "personal-data")
 
-    near = found.select(F.explode("near").alias("n")).select("n.value", "n.word", "n.place")
-    pairs = near.groupBy("value", "word").agg(F.count_distinct("place").alias("places")).where(F.col("places") >= LEAST_PLACES)
-    pairs = stored(pairs, "value-terms")
+    # All numbers count different texts, so copies change none of them.
+    near = found.select("copy", F.explode("near").alias("n")).select("copy", "n.value", "n.word", "n.place")
+    pairs = near.groupBy("value", "word").agg(F.count_distinct("place").alias("places"), F.count_distinct("copy").alias("n_both"))
+    pairs = stored(pairs.where(F.col("places") >= LEAST_PLACES), "value-terms")
     words = stored(pairs.select("word").distinct().mapInArrow(_codes, "word string, code long"), "terms")
-    # A code is an unsigned number kept in a signed column; FILTER_BITS divides 2 to the 64th.
-    slots = words.select(F.pmod("code", F.lit(FILTER_BITS)).alias("slot")).groupBy(F.floor(F.col("slot") / 8).cast("int").alias("byte"))
-    bits = slots.agg(F.expr("bit_or(shiftleft(1, cast(slot % 8 AS int)))").alias("bits")).toPandas()
-    wanted = np.zeros(FILTER_BITS // 8, np.uint8)
-    wanted[bits["byte"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.uint8)
-    held = rows.select("text").mapInArrow(_count_words(wanted), "code long, documents long").groupBy("code").agg(F.sum("documents").alias("n_term"))
-
-    values = near.groupBy("value").agg(F.count_distinct("place").alias("n_value"))
-    total = float(max(docs.count(), 2))
+    held = rows.select("copy", "text").mapInArrow(_held_words(code_filter(words.select("code"))), "copy long, codes array<long>")
+    held = held.where(F.size("codes") > 0).groupBy("copy").agg(F.first("codes").alias("codes"))
+    held = held.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count(F.lit(1)).alias("n_term"))
+
+    values = near.groupBy("value").agg(F.count_distinct("copy").alias("n_value"))
+    total = float(max(found.select("copy").distinct().count(), 2))
     information = F.log(F.lit(total) / F.col("n_value"))
-    shared = F.log(F.lit(total) * F.col("places") / (F.col("n_value") * F.greatest("n_term", "places")))
+    shared = F.log(F.lit(total) * F.col("n_both") / (F.col("n_value") * F.greatest("n_term", "n_both")))
     telling = (pairs.join(words, "word").join(held, "code").join(values, "value")
                .where((information > 0) & (shared >= DISCLOSURE * information)).select("value", "word"))
     telling = broadcast_if_small(stored(telling, "telling-terms"))

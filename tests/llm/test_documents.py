@@ -45,6 +45,13 @@ def test_personal_data_and_the_names_beside_it(spark):
     assert clean[10] == "note 10: <term> at <phone> w10 x10" and clean[99] is None
 
 
+def test_copies_of_a_document_hide_no_name(spark):
+    # Made-up people and numbers; document 10 has 60 copies.
+    text = lambda i: f"note {i}: {'Smithson at +1 555 123 4567' if i % 10 == 0 else 'nobody at home'} w{i} x{i}"
+    found = pii.find_personal_data(table(spark, [(i, text(i if i < 60 else 10), None) for i in range(120)]))
+    assert {r["doc_id"] for r in found.where(F.size("terms") == 1).collect()} == {*range(0, 60, 10), *range(60, 120)}
+
+
 def test_values_are_found_by_form():
     text = "a.b@@c.d.e 1.2.3.4.5 300.1.1.1 no 4111 1111-1111 1111 +12 345 678 99"
     assert [(k, text[a:b]) for k, a, b in pii.find_values(text)] == [
