@@ -4,8 +4,8 @@ Addresses and numbers are found by their form. Other words can still identify th
 only occurs beside one phone number discloses it. The corpus says how much. For a protected value
 e and a term t near it, the pointwise mutual information `log(N n(e,t) / (n(e) n(t)))` is compared
 with the information content of the value, `log(N / n(e))`, where n counts different texts. A term that
-discloses more than the threshold, in several different places, is a finding too. Findings are
-then generalised to their kind or removed.
+discloses more than the threshold, in several different places, is a finding too, wherever it
+stands in any text. Findings are then generalised to their kind or removed.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.llm.tables import broadcast_if_small, code_filter, may_hold, read_table, stored
-from martsmith.llm.words import chunks, find_words
+from martsmith.llm.tables import broadcast_if_small, code_filter, join_codes, may_hold, read_table, stored
+from martsmith.llm.words import SPACE, SpanHash, Texts, Words, chunks, find_words
 
 #: Kinds of values found by form, in the order in which they are listed, and the kind of disclosing terms.
 KINDS = ("email", "ip", "card", "phone")
@@ -38,6 +38,10 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Punctuation that doesn't belong to a term at whose ends it stands.
+_EDGES = ".,;:!?()[]\"'"
+_INNER = ~SPACE
+_INNER[[*_EDGES.encode()]] = False
 
 
 def _digits(text: str) -> str:
@@ -95,19 +99,18 @@ def _surroundings(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
         words += [m for m, _ in zip(_WORD.finditer(text, end), range(NEAR))]
         place = _code(" ".join(m[0] for m in words))
         for m in words:
-            core = m[0].strip(".,;:!?()[]\"'")
+            core = m[0].strip(_EDGES)
             if len(core) > 2 and not any(b < m.end() and m.start() < e for b, e in taken):
-                at = m.start() + m[0].index(core)
-                out.append({"value": _code(f"{kind}:{text[begin:end]}"), "word": m[0], "place": place, "begin": at, "end": at + len(core)})
+                out.append({"value": _code(f"{kind}:{text[begin:end]}"), "word": core, "place": place})
     return out
 
 
-_FOUND = "spans array<struct<kind: string, begin: int, end: int>>, near array<struct<value: long, word: string, place: long, begin: int, end: int>>"
+_FOUND = "spans array<struct<kind: string, begin: int, end: int>>, near array<struct<value: long, word: string, place: long>>"
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int32()), ("end", pa.int32())]))
-    near = pa.list_(pa.struct([("value", pa.int64()), ("word", pa.string()), ("place", pa.int64()), ("begin", pa.int32()), ("end", pa.int32())]))
+    near = pa.list_(pa.struct([("value", pa.int64()), ("word", pa.string()), ("place", pa.int64())]))
     for batch in batches:
         rows = []
         for text in batch.column(1):
@@ -119,12 +122,22 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([r[1] for r in rows], near)], ["id", "copy", "spans", "near"])
 
 
+def _find_terms(texts: Texts) -> Words:
+    """All words of the texts without punctuation at their ends."""
+    words = find_words(texts, codes=False)
+    inner = np.flatnonzero(_INNER[texts.data])
+    first, last = np.searchsorted(inner, words.begin), np.searchsorted(inner, words.end) - 1
+    some = np.flatnonzero(first <= last)
+    begin, end = inner[first[some]], inner[last[some]] + 1
+    return Words(words.text[some], begin, end, SpanHash(texts.data)(begin, end))
+
+
 def _held_words(wanted: np.ndarray):
     """Each text's distinct words that may need counting."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in chunks(batch.column(1)):
-                words = find_words(texts, lower=False)
+                words = _find_terms(texts)
                 some = may_hold(wanted, words.code)
                 text, code = np.unique(np.stack([words.text[some].astype(np.uint64), words.code[some]]), axis=1)
                 starts = np.searchsorted(text, np.arange(texts.count + 1, dtype=np.uint64))
@@ -135,11 +148,30 @@ def _held_words(wanted: np.ndarray):
     return run
 
 
+def _find_again(wanted: np.ndarray):
+    """Where words that may be disclosing terms stand in whole texts, in characters."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in chunks(batch.column(2)):
+                words = _find_terms(texts)
+                some = np.flatnonzero(may_hold(wanted, words.code))
+                text = words.text[some]
+                chars = np.append(0, np.cumsum(texts.data & 0xC0 != 0x80))  # bytes that begin a character
+                start = chars[texts.starts[text]]
+                rows = pa.array(texts.first + text)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(rows), batch.column(1).take(rows), pa.array(words.code[some].view(np.int64)),
+                    pa.array((chars[words.begin[some]] - start).astype(np.int32)), pa.array((chars[words.end[some]] - start).astype(np.int32)),
+                ], ["row", "copy", "code", "begin", "end"])
+
+    return run
+
+
 def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash that `find_words` gives each word."""
+    """The hash that `_find_terms` gives each word."""
     for batch in batches:
         for texts in chunks(batch.column(0)):
-            code = find_words(texts, lower=False).code
+            code = _find_terms(texts).code
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, texts.count), pa.array(code.view(np.int64))], ["word", "code"])
 
 
@@ -169,17 +201,19 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     information = F.log(F.lit(total) / F.col("n_value"))
     shared = F.log(F.lit(total) * F.col("n_both") / (F.col("n_value") * F.greatest("n_term", "n_both")))
     telling = (pairs.join(words, "word").join(held, "code").join(values, "value")
-               .where((information > 0) & (shared >= DISCLOSURE * information)).select("value", "word"))
-    telling = broadcast_if_small(stored(telling, "telling-terms"))
+               .where((information > 0) & (shared >= DISCLOSURE * information)).select("code").distinct())
+    telling = stored(telling, "telling-terms")
 
-    keys = [F.xxhash64("id").alias("row"), F.xxhash64("spans").alias("code")]
-    terms = (found.where(F.size("near") > 0).select(*keys, F.explode("near").alias("n")).select("row", "code", "n.*")
-             .join(telling, ["value", "word"]).groupBy("row", "code")
-             .agg(F.array_sort(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "begin", "end"))).alias("terms")))
+    row = F.xxhash64("id").alias("row")
+    again = rows.select(row, "copy", "text").mapInArrow(_find_again(code_filter(telling)), "row long, copy long, code long, begin int, end int")
+    terms = join_codes(again, telling, "code").groupBy("row", "copy").agg(
+        F.array_sort(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "begin", "end"))).alias("terms"))
     terms = broadcast_if_small(stored(terms, "disclosing"))
     none = F.array().cast("array<struct<kind: string, begin: int, end: int>>")
-    return found.select("id", "spans", *keys).join(terms, ["row", "code"], "left").select(
-        F.col("id").alias(id_column), "spans", F.coalesce("terms", none).alias("terms"))
+    # What lies within a value is found with it.
+    apart = F.filter("terms", lambda t: ~F.exists("spans", lambda v: (v["begin"] < t["end"]) & (t["begin"] < v["end"])))
+    return found.select("id", "spans", row, "copy").join(terms, ["row", "copy"], "left").select(
+        F.col("id").alias(id_column), "spans", F.coalesce(apart, none).alias("terms"))
 
 
 def _replace(keep_kind: bool):

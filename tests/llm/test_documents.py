@@ -52,6 +52,16 @@ def test_copies_of_a_document_hide_no_name(spark):
     assert {r["doc_id"] for r in found.where(F.size("terms") == 1).collect()} == {*range(0, 60, 10), *range(60, 120)}
 
 
+def test_a_disclosing_name_goes_wherever_it_stands(spark):
+    # Made-up people and numbers.
+    text = lambda i: f"note {i}: {'Smithson at +1 555 123 4567' if i % 10 == 0 else 'nobody at home'} w{i} x{i}"
+    later = text(10) + " é a b c d e f g (Smithson)."
+    docs = table(spark, [*((i, text(i), None) for i in range(100) if i != 10), (10, later, None), (200, "Ask é Smithson, please", None)])
+    clean = {r["doc_id"]: r["text"] for r in pii.sanitise(docs).collect()}
+    assert clean[10] == "note 10: <term> at <phone> w10 x10 é a b c d e f g (<term>)."
+    assert clean[200] == "Ask é <term>, please" and clean[11] == text(11)
+
+
 def test_values_are_found_by_form():
     text = "a.b@@c.d.e 1.2.3.4.5 300.1.1.1 no 4111 1111-1111 1111 +12 345 678 99"
     assert [(k, text[a:b]) for k, a, b in pii.find_values(text)] == [
