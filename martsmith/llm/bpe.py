@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from martsmith.llm.encoding import Ids, PieceEncoder, ragged
-from martsmith.llm.tables import read_table
+from martsmith.llm.tables import map_batches, read_table
 
 
 #: White space other than the ASCII space.
@@ -204,7 +204,7 @@ def _apply(docs: DataFrame, tokenizer: str, make, columns: str, id_column: str,
         description = f.read()
     rows = docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_rows(description, make), f"id {kind}, {columns}").withColumnRenamed("id", id_column)
+    return map_batches(rows, _rows(description, make), f"id {kind}, {columns}").withColumnRenamed("id", id_column)
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -238,7 +238,7 @@ def decode_ids(rows: DataFrame, tokenizer: str, id_column: str = "doc_id", ids_c
 
     rows = rows.selectExpr(f"`{id_column}` AS id", f"`{ids_column}` AS ids")
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, text string").withColumnRenamed("id", id_column)
+    return map_batches(rows, run, f"id {kind}, text string").withColumnRenamed("id", id_column)
 
 
 def word_tokenizer() -> str:

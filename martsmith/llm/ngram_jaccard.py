@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.llm.components import connected_components
-from martsmith.llm.tables import broadcast_if_small, read_table, stored
+from martsmith.llm.tables import broadcast_if_small, map_batches, map_groups, read_table, stored
 from martsmith.llm.words import Texts, chunks, find_words, mix, windows
 
 #: Entries of the table that estimates how many sets hold a key.
@@ -276,8 +276,8 @@ def similar_components(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sets = stored(texts.mapInArrow(
-        _describe(size, num, den),
+    sets = stored(map_batches(
+        texts, _describe(size, num, den),
         "id long, own boolean, n long, code_a long, code_b long, needed int, keys array<long>"), "ngram-sets")
 
     entry = F.pmod(F.col("key"), F.lit(COST_ENTRIES)).alias("entry")
@@ -285,8 +285,8 @@ def similar_components(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     costs = np.zeros(COST_ENTRIES, np.int64)
     costs[held["entry"].to_numpy(np.int64)] = held["count"].to_numpy(np.int64)
 
-    keyed = sets.select("code_a", "own", "needed", "keys").mapInArrow(
-        _deal_keys(costs), "key long, salt short, set long, agree int, cheap boolean")
+    keyed = map_batches(
+        sets.select("code_a", "own", "needed", "keys"), _deal_keys(costs), "key long, salt short, set long, agree int, cheap boolean")
     alike = Window.partitionBy("key", "salt")  # one shuffle finds the shared keys and their sets
     held = keyed.select("*", F.min("set").over(alike).alias("low"), F.max("set").over(alike).alias("high"))
     held = stored(held.where("salt > 0 or low <> high").drop("low", "high"), "shared-keys")
@@ -335,8 +335,7 @@ def _link_groups(members: DataFrame, payload: DataFrame, compare: Callable[[pa.T
 
     everywhere = F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     within = placed.select("lead", "id", F.explode(everywhere).alias("tile"))
-    links = stored(within.join(payload, "id").withColumn("root", F.col("id"))
-                   .groupBy("lead", "tile").applyInArrow(compare, "a long, b long"), "ngram-links")
+    links = stored(map_groups(within.join(payload, "id").withColumn("root", F.col("id")), ["lead", "tile"], compare, "a long, b long"), "ngram-links")
     large = placed.where("blocks > 1")
     if large.isEmpty():
         return links
@@ -348,7 +347,7 @@ def _link_groups(members: DataFrame, payload: DataFrame, compare: Callable[[pa.T
                         lambda k: F.struct(F.least(k, "block").alias("i"), F.greatest(k, "block").alias("j")))
     across = (large.join(open_groups.select("lead"), "lead")
               .select("lead", "id", "root", F.explode(tiles).alias("tile")).where("tile.i < tile.j"))
-    return links.unionByName(across.join(payload, "id").groupBy("lead", "tile").applyInArrow(compare, "a long, b long"))
+    return links.unionByName(map_groups(across.join(payload, "id"), ["lead", "tile"], compare, "a long, b long"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

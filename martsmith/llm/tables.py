@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,8 @@ from martsmith.sources.store import new_run_dir
 
 #: Most bits of a filter; fuller filters let more codes through, which a join then sorts out.
 FILTER_BITS = 1 << 26
+#: Memory is released after groups of more bytes than this.
+RELEASED_BYTES = 1 << 23
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,6 +34,36 @@ def stored(df: DataFrame, name: str, partitions: int | None = None) -> DataFrame
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give memory that a Python worker no longer uses back to the system: Spark keeps workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def map_batches(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """`rows.mapInArrow(run, schema)`, with each task's memory released at its end."""
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
+    return rows.mapInArrow(tidy, schema)
+
+
+def map_groups(rows: DataFrame, keys: list[str], run: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """`run` applied to the rows of each value of `keys`, with its memory released after each large group."""
+    def tidy(group: pa.Table) -> pa.Table:
+        size = group.nbytes
+        out = run(group)
+        del group
+        if size > RELEASED_BYTES:
+            release_memory()
+        return out
+
+    return rows.groupBy(*keys).applyInArrow(tidy, schema)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
     """Mark a table of a few numbers a row for a broadcast join if it has at most `limit` rows.
 

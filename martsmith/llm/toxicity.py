@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.llm.tables import broadcast_if_small, code_filter, join_codes, may_hold, read_table, stored
+from martsmith.llm.tables import broadcast_if_small, code_filter, join_codes, map_batches, may_hold, read_table, stored
 from martsmith.llm.words import SpanHash, Texts, chunks, find_words
 
 #: Bytes of an expression that each step knows; the last step knows all of it.
@@ -152,7 +152,7 @@ def _known_parts(wanted: np.ndarray):
 def _values(rows: DataFrame, gains: DataFrame, unknown: int) -> DataFrame:
     """`(id, value)` for each of the rows `(id, text)`."""
     kind = rows.schema["id"].dataType.simpleString()
-    held = rows.mapInArrow(_known_parts(code_filter(gains.select("code"))), f"id {kind}, n long, parts array<struct<code: long, times: int>>")
+    held = map_batches(rows, _known_parts(code_filter(gains.select("code"))), f"id {kind}, n long, parts array<struct<code: long, times: int>>")
     held = stored(held.withColumn("row", F.monotonically_increasing_id()), "known-expressions")
     found = join_codes(held.select("row", F.explode("parts").alias("p")).select("row", "p.*"), gains, "code")
     found = found.groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
@@ -189,7 +189,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_i
     """
     known = labelled.where("text is not null and toxic in (0, 1)").withColumn("spare", F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
     names = [*STEP_NAMES, "ordinary", "ordinary_spare", "toxic", "toxic_spare"]
-    counts = known.select("text", "toxic", "spare").mapInArrow(_count, ", ".join(f"{n} long" for n in names))
+    counts = map_batches(known.select("text", "toxic", "spare"), _count, ", ".join(f"{n} long" for n in names))
     counts = stored(counts.groupBy(*STEP_NAMES).agg(*(F.sum(n).alias(n) for n in names[LEVELS:])), "expressions")
     gains, unknown = _evidence(counts)
 
