@@ -72,11 +72,11 @@ def broadcast_if_small(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
-def join_codes(rows: DataFrame, table: DataFrame, key: str, limit: int = 1_000_000) -> DataFrame:
-    """Rows whose `key` is in `table`, with its columns: by broadcast if it is small, else with frequent keys salted."""
+def join_codes(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", limit: int = 1_000_000) -> DataFrame:
+    """Join `rows` to the columns that `table` has for their `key`: by broadcast if it is small, else with frequent keys salted."""
     if table.limit(limit + 1).count() <= limit:
-        return rows.join(F.broadcast(table), key)
-    return lookup_join(rows, table, key, "inner")
+        return rows.join(F.broadcast(table), key, how)
+    return lookup_join(rows, table, key, how)
 
 
 def code_filter(codes: DataFrame) -> np.ndarray:

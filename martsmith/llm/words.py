@@ -92,10 +92,10 @@ class SpanHash:
         return mix((self.total[end] - self.total[begin]) * self.scale[begin])
 
 
-def find_words(texts: Texts, lower: bool = True, codes: bool = True) -> Words:
-    """All words of the texts in order."""
+def find_words(texts: Texts, lower: bool = True, codes: bool = True, breaks: np.ndarray = SPACE) -> Words:
+    """All words of the texts in order; `breaks` marks the bytes between words, white space by default."""
     data = texts.data
-    solid = ~SPACE[data]
+    solid = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[texts.starts] = True
     joined = np.zeros(len(data) + 1, bool)
