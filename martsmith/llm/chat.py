@@ -1,75 +1,55 @@
 """Rendering logged conversations, each only in its longest form.
 
 Chat logs often hold a conversation anew after every turn. Such snapshots are prefixes of the last
-one. A rolling hash over the turns gives every prefix a code: the sum of the hashes of its turns
-with their places. A conversation whose whole code is a proper prefix of another is left out by an
-anti-join, and of equal conversations the smallest id stays. The rest is rendered.
-
-Running sums are taken in blocks of turns and then over the blocks' totals, so a conversation of
-any length is spread over many tasks.
+one. A rolling hash over the turns gives every prefix a code. A conversation whose whole code is a
+proper prefix of another is left out by an anti-join, and of equal conversations the smallest id
+stays. Only codes are compared; texts are read again for the conversations that stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.llm.tables import read_table, stored
+from martsmith.llm.prefix_trie import conversation_prefixes
+from martsmith.llm.tables import join_codes, read_table, stored
 
-#: Turns that are numbered, hashed and rendered together.
-BLOCK_TURNS = 1000
+START, END = "<|im_start|>", "<|im_end|>"
 
 
 def maximal_turns(turns: DataFrame) -> DataFrame:
     """`(conv_id, turn, role, text)` of conversations that aren't a prefix of, or equal to, another one.
 
-    Turns are compared by role and text in the order of `turn`; nulls count as empty. Turns without a
-    conversation are left out. Repeated turns with the same number, role and text count once.
+    Turns are compared by role and text in the order of `turn`, null first; null roles and texts
+    count as empty. Turns without a conversation are left out. Repeated turns with the same number,
+    role and text count once.
     """
-    rows = turns.where("conv_id is not null").select(
-        "conv_id", F.coalesce("turn", F.lit(0)).cast("long").alias("turn"),
-        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    rows = rows.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
-    inside = Window.partitionBy("conv_id", "block").orderBy("turn", "role", F.xxhash64("text"))
-    sizes = rows.groupBy("conv_id", "block").count()
-    before = sizes.select("conv_id", "block", (F.sum("count").over(Window.partitionBy("conv_id").orderBy("block")) - F.col("count")).alias("before"))
-    placed = stored(rows.withColumn("place", F.row_number().over(inside)).join(before, ["conv_id", "block"])
-                    .withColumn("place", F.col("place") + F.col("before")).drop("before"), "turns")
-
-    # Codes are 31-bit parts, so that sums stay exact for billions of turns.
-    code = lambda seed: F.pmod(F.xxhash64(F.lit(seed), "place", "role", "text"), F.lit(1 << 31))
-    coded = placed.select("conv_id", "block", "place", *(code(k).alias(f"c{k}") for k in range(4)))
-    parts = [f"c{k}" for k in range(4)]
-    totals = coded.groupBy("conv_id", "block").agg(*(F.sum(c).alias(c) for c in parts))
-    blocks = Window.partitionBy("conv_id").orderBy("block")
-    earlier = totals.select("conv_id", "block", *((F.sum(c).over(blocks) - F.col(c)).alias(f"before_{c}") for c in parts))
-    running = Window.partitionBy("conv_id", "block").orderBy("place")
-    prefixes = stored(coded.select("conv_id", "block", "place", *(F.sum(c).over(running).alias(c) for c in parts)).join(earlier, ["conv_id", "block"])
-                      .select("conv_id", "place", *((F.col(c) + F.col(f"before_{c}")).alias(c) for c in parts)), "prefixes")
-
-    lengths = prefixes.groupBy("conv_id").agg(F.max("place").alias("place"))
-    whole = prefixes.join(lengths, ["conv_id", "place"])
-    distinct = whole.groupBy("place", *parts).agg(F.min("conv_id").alias("conv_id"))
-    proper = prefixes.join(lengths.withColumnRenamed("place", "length"), "conv_id").where("place < length").select("place", *parts).distinct()
-    longest = distinct.join(proper, ["place", *parts], "left_anti").select("conv_id")
-    return placed.join(longest, "conv_id").select("conv_id", "turn", "role", "text", "block", "place")
+    rows = turns.where("conv_id is not null").select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    prefixes = conversation_prefixes(rows.dropDuplicates())
+    whole = prefixes.where("rest = 1").groupBy("node").agg(F.min("conv_id").alias("conv_id"))
+    longest = whole.join(prefixes.where("rest > 1").select("node"), "node", "left_anti").select("conv_id")
+    return join_codes(rows, stored(longest, "longest-conversations"), "conv_id")
+
+
+def _plain(text: Column) -> Column:
+    """Text in which markers are set apart by a space, so that nobody can write a turn for another role."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1|>")
 
 
 def turn_text(role: Column, text: Column) -> Column:
     """One turn between markers that name its role."""
-    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
+    return F.concat(F.lit(START), F.regexp_replace(_plain(role), r"\s+", " "), F.lit("\n"), _plain(text), F.lit(f"{END}\n"))
 
 
 def render_chats(turns: DataFrame) -> DataFrame:
-    """`(conv_id, part, n_turns, rendered)` of the conversations that `maximal_turns` keeps.
+    """`(conv_id, n_turns, rendered)` of the conversations that `maximal_turns` keeps, a row for each.
 
-    A part holds the turns of one block in order, so ordinary conversations have one part, and the
-    parts of a very long one follow each other from 0. An empty table gives an empty result.
+    An empty table gives an empty result.
     """
-    texts = F.transform(F.array_sort(F.collect_list(F.struct("place", "role", "text"))), lambda t: turn_text(t["role"], t["text"]))
-    parts = maximal_turns(turns).groupBy("conv_id", "block").agg(F.count(F.lit(1)).alias("n_turns"), F.array_join(texts, "").alias("rendered"))
-    part = F.row_number().over(Window.partitionBy("conv_id").orderBy("block")) - 1
-    return parts.select("conv_id", part.alias("part"), "n_turns", "rendered")
+    said = F.array_sort(F.collect_set(F.struct("turn", "role", "text")))
+    chats = maximal_turns(turns).groupBy("conv_id").agg(said.alias("said"))
+    rendered = F.array_join(F.transform("said", lambda t: turn_text(t["role"], t["text"])), "")
+    return chats.select("conv_id", F.size("said").cast("long").alias("n_turns"), rendered.alias("rendered"))
 
 
 def conversation_texts(spark: SparkSession, root: str) -> DataFrame:

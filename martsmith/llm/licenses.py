@@ -1,10 +1,11 @@
 """Finding licence notices with a positional index of their rare words.
 
 Every notice below is a template. The index maps a template's words to their positions in it. The
-corpus tells how many documents hold each of these words; of a document, the words with the
-highest inverse document frequency are looked up. Each hit votes for the place at which the
-template would have to start, so words in the right order at the right distance vote alike. A
-place with enough votes by weight is a match if the document also holds the licence's key phrase.
+corpus tells how many documents hold each of these words, and so their inverse document frequency.
+Each hit votes for the place at which the template would have to start, so words in the right order
+at the right distance vote alike. Places are proposed by a template's rarest words, as many as any
+match has to hold one of, and weighed by all its words. A place with enough weight is a match if the
+document also holds the licence's key phrase.
 Key phrases are templates themselves, of which every word has to be in its place.
 """
 
@@ -44,17 +45,15 @@ NOTICES = [
 
 #: Words too common to be looked up for a notice; key phrases use them all the same.
 COMMON = set("0 1 2 3 4 a an and any are as by for form free in into is it law of on or source subject terms the this to use with".split())
-#: Of a document's notice words, this many of the rarest are looked up.
-RAREST = 32
 #: Share of a notice's weight that has to be in place.
 LEAST_SHARE = 0.6
 #: Weight of a template word that no document holds.
 ABSENT_IDF = 50.0
 
 
-def _indexed_words() -> list[tuple[str, str, int, bool]]:
+def _indexed_words(notices: list[tuple[str, str, str]]) -> list[tuple[str, str, int, bool]]:
     """`(word, template, at, exact)` for every indexed word of all templates."""
-    wording = [(p, True) for p in dict.fromkeys([*PHRASES, *(key for _, key, _ in NOTICES)])] + [(n, False) for _, _, n in NOTICES]
+    wording = [(p, True) for p in dict.fromkeys([*PHRASES, *(key for _, key, _ in notices)])] + [(n, False) for _, _, n in notices]
     return [(word, text, at, exact) for text, exact in wording for at, word in enumerate(text.split()) if exact or word not in COMMON]
 
 
@@ -63,9 +62,13 @@ def _row_key() -> list[Column]:
     return [F.xxhash64("id").alias("row"), F.xxhash64("text").alias("code")]
 
 
-def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, notices: list[tuple[str, str, str]] = NOTICES,
+                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Licence notices of each row of `docs`.
 
+    `notices` has a label, a key phrase and a wording for each, in lower-case words separated by
+    single spaces; whole licence texts will do as well.
+
     Returns the id, `n_words`, `n_base` (places of the phrases in `PHRASES`), `first_word` and
     `last_word` (the smallest and largest word number at which one starts, null without any),
     `base_labels`, `labels` (those and the notices' labels), and `score`, the largest share of a
@@ -76,7 +79,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    indexed = _indexed_words()
+    indexed = _indexed_words(notices)
     postings = spark.createDataFrame(indexed, "word string, template string, at int, exact boolean")
 
     # Each text is split once; later steps read only the notice words and where they stand.
@@ -93,19 +96,19 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rarity = frequency.select("word", F.log(F.lit(n + 1.0) / F.col("count")).alias("idf"))
     weighted = postings.join(F.broadcast(rarity), "word", "left").fillna(ABSENT_IDF, ["idf"])
     total = weighted.groupBy("template").agg(F.sum("idf").alias("total"), F.count(F.lit(1)).alias("length"))
-    weighted = F.broadcast(weighted.join(total, "template"))
+    # A match lacks less weight than this, so it holds one of the rarest words that weigh more together.
+    rarer = F.sum("idf").over(Window.partitionBy("template", "exact").orderBy(F.desc("idf"), "at")) - F.col("idf")
+    weighted = weighted.join(total, "template").withColumn("rare", rarer <= (1 - LEAST_SHARE) * F.col("total"))
 
-    of_doc = Window.partitionBy("row", "code").orderBy(F.desc("idf"), "word")
-    rarest = (hits.select("row", "code", "word").distinct().join(F.broadcast(rarity), "word")
-              .withColumn("rank", F.row_number().over(of_doc)).select("row", "code", "word", "rank"))
-    places = (hits.join(rarest, ["row", "code", "word"]).join(weighted, "word").where(F.col("exact") | (F.col("rank") <= RAREST))
+    places = (hits.join(F.broadcast(weighted), "word")
               .groupBy("row", "code", "template", "exact", "length", "total", (F.col("pos") - F.col("at")).alias("start"))
-              .agg(F.count(F.lit(1)).alias("votes"), F.sum("idf").alias("weight")))
+              .agg(F.count(F.lit(1)).alias("votes"), F.sum("idf").alias("weight"), F.max("rare").alias("rare"))
+              .where("exact or rare"))
     share = F.when(F.col("votes") == F.col("length"), 1.0).otherwise(F.col("weight") / F.greatest("total", F.lit(1e-9)))
     places = places.withColumn("share", F.least(share, F.lit(1.0)))
 
-    phrase = spark.createDataFrame([(p, PHRASES.get(p)) for p in dict.fromkeys([*PHRASES, *(k for _, k, _ in NOTICES)])], "template string, base string")
-    notice = spark.createDataFrame([(text, label, key) for label, key, text in NOTICES], "template string, label string, key string")
+    phrase = spark.createDataFrame([(p, PHRASES.get(p)) for p in dict.fromkeys([*PHRASES, *(k for _, k, _ in notices)])], "template string, base string")
+    notice = spark.createDataFrame([(text, label, key) for label, key, text in notices], "template string, label string, key string")
     exact = places.where("exact and votes = length").join(F.broadcast(phrase), "template")
     keys = exact.groupBy("row", "code").agg(
         F.collect_set("template").alias("keys"), F.count("base").alias("n_base"), F.collect_set("base").alias("base"),

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from martsmith.llm.tables import stored
 
 
-def deal_in_order(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
+def deal_in_order(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     """`rows` in partitions that follow each other in order, with the partition's number as `part` and the place in it as `at`."""
-    dealt = rows.repartitionByRange(F.col(key), *order).sortWithinPartitions(F.col(key), *order)
+    dealt = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
     return stored(dealt.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")), "rows-in-order")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,8 @@ LEAST_PLACES = 2
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Starts only where a number does and never gives digits back, so that long numbers cost no more than others.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -73,7 +75,7 @@ def find_values(text: str) -> list[tuple[str, int, int]]:
     """`(kind, begin, end)` of all addresses and numbers, by kind and then place."""
     found = [("email", *span) for span in _emails(text)] if "@" in text else []
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in m[0].split(".")):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(digits := _digits(m[0])) <= 19 and passes_luhn(digits):
@@ -90,18 +92,17 @@ def _code(value: str) -> int:
 
 
 def _surroundings(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
-    """Words near each value, with codes for the value and for the surroundings as a whole."""
-    out = []
-    taken = sorted((b, e) for _, b, e in found)
+    """Words near each value, with codes for the value and for the surroundings as a whole. Words end where a value begins."""
+    words, at = [], 0
+    for begin, end in [*sorted((b, e) for _, b, e in found), (len(text), len(text))]:
+        words += [m.span() for m in _WORD.finditer(text, at, max(at, begin))]
+        at = max(at, end)
+    starts, out = [b for b, _ in words], []
     for kind, begin, end in found:
-        window = max(0, begin - 40 * NEAR)
-        words = [m for m in _WORD.finditer(text, window, begin)][-NEAR:]
-        words += [m for m, _ in zip(_WORD.finditer(text, end), range(NEAR))]
-        place = _code(" ".join(m[0] for m in words))
-        for m in words:
-            core = m[0].strip(_EDGES)
-            if len(core) > 2 and not any(b < m.end() and m.start() < e for b, e in taken):
-                out.append({"value": _code(f"{kind}:{text[begin:end]}"), "word": core, "place": place})
+        before, after = bisect_left(starts, begin), bisect_left(starts, end)
+        near = [text[b:e] for b, e in words[max(0, before - NEAR) : before] + words[after : after + NEAR]]
+        value, place = _code(f"{kind}:{text[begin:end]}"), _code(" ".join(near))
+        out += [{"value": value, "word": core, "place": place} for word in near if (core := word.strip(_EDGES))]
     return out
 
 

@@ -50,15 +50,17 @@ def number_turns(turns: DataFrame) -> DataFrame:
 
     Null roles and texts become empty, and turns without a conversation are left out.
     """
-    return _numbered(turns).select("conv_id", "place", "role", "text")
+    return _numbered(turns, [F.col("text")]).select("conv_id", "place", "role", "text")
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
+def _numbered(turns: DataFrame, columns: list[Column]) -> DataFrame:
+    """Numbered turns with their role and these further columns."""
     rows = turns.where("conv_id is not null").select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     # Only the beginning of a text, and a hash, are compared to order turns of equal number.
-    order = [F.col("turn"), F.col("role"), F.substring("text", 1, 64), F.xxhash64("text")]
-    return running_sums(deal_in_order(rows, "conv_id", order), "conv_id", {"place": F.lit(1).cast("long")})
+    rows = rows.select("conv_id", "turn", "role", F.substring("text", 1, 64).alias("head"), F.xxhash64("text").alias("tail"), *columns)
+    dealt = deal_in_order(rows, "conv_id", ["turn", "role", "head", "tail"]).drop("turn", "head", "tail")
+    return running_sums(dealt, "conv_id", {"place": F.lit(1).cast("long")})
 
 
 def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -68,9 +70,10 @@ def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = No
     of its last text, and `rest` how many prefixes of the conversation are as long or longer.
     """
     # Codes are 31-bit parts, so that sums stay exact for billions of turns.
-    turn = {c: F.pmod(F.xxhash64(F.lit(k), "place", "role", "text"), F.lit(1 << 31)) for k, c in enumerate(_PARTS)}
-    placed = _numbered(turns).withColumns({f"own_{c}": h for c, h in turn.items()})
-    placed = placed.withColumn("words", F.regexp_count("text", F.lit(WORD)).cast("long")).drop("turn", "role", "text")
+    said = [F.xxhash64(F.lit(k), "role", "text").alias(f"said{k}") for k in range(2)]
+    placed = _numbered(turns, [*said, F.regexp_count("text", F.lit(WORD)).cast("long").alias("words")]).drop("role")
+    turn = {f"own_{c}": F.pmod(F.xxhash64(F.lit(k), "place", "said0", "said1"), F.lit(1 << 31)) for k, c in enumerate(_PARTS)}
+    placed = placed.withColumns(turn).drop("said0", "said1")
     coded = running_sums(stored(placed, "numbered-turns"), "conv_id", {c: F.col(f"own_{c}") for c in _PARTS})
     coded = stored(coded.select(
         "conv_id", F.col("place").alias("depth"), _code(F.col("place"), [F.col(c) for c in _PARTS]).alias("node"),
