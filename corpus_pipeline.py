@@ -10,14 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm import bpe, exact_dedup, ngram_jaccard, source_mix, toxicity
-from martsmith.llm.tables import broadcast_if_small, read_table, stored
+from martsmith.llm.tables import match_rows, read_table, row_key, stored
+
+#: Rows that go to a Python worker at once. Spark's default of 10,000 texts takes much memory on both sides.
+BATCH_ROWS = 1000
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Set the session's batch size for the stage that follows, unless it is smaller already."""
+    option = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(option)) <= BATCH_ROWS:
+        spark.conf.set(option, BATCH_ROWS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
-    scores = toxicity.score_toxicity(docs, toxicity.training_rows(docs, read_table(spark, root, "labels")))
-    toxic = stored(scores.where("score >= 0.5").select(F.col("doc_id").alias("toxic_id")).distinct(), "toxic")
-    return docs.join(broadcast_if_small(toxic), F.col("doc_id").eqNullSafe(F.col("toxic_id")), "left_anti")
+    _limit_batches(spark)
+    rows = docs.select(row_key("doc_id", "text").alias("key"), "text")
+    scores = toxicity.score_toxicity(rows, toxicity.training_rows(docs, read_table(spark, root, "labels")), id_column="key")
+    toxic = stored(scores.where("score >= 0.5").select("key").distinct(), "toxic")
+    return match_rows(docs, toxic, "left_anti", "doc_id", "text")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -27,6 +39,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group that shares most of its five-word sequences."""
+    _limit_batches(spark)
     return ngram_jaccard.drop_similar(docs)
 
 
@@ -37,6 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document of the mix."""
+    _limit_batches(spark)
     return bpe.encode_texts(docs, bpe.word_tokenizer()).withColumn("n_tokens", F.size("ids"))
 
 

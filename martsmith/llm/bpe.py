@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from martsmith.llm.encoding import Ids, PieceEncoder, ragged
-from martsmith.llm.tables import map_batches, read_table
+from martsmith.llm.tables import map_batches, read_table, release_memory
 
 
 #: White space other than the ASCII space.
@@ -129,7 +129,7 @@ class BpeCodec:
         ab = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
         #: Whether words of ASCII letters are only put in lower case before they are merged.
         self.letters = self._split([ab])[0] == [ab.lower()]
-        self.encode = PieceEncoder(self._encode_words)
+        self.encode = PieceEncoder(self._encode_words, text_bytes=1 << 20)
 
     def _split(self, words: list[str]) -> tuple[list[str], np.ndarray]:
         """Normalised pieces of words without spaces, and the word each belongs to."""
@@ -179,6 +179,7 @@ def _rows(description: str, make):
     """Applies `make(codec, ids, starts)`, which gives further columns, to batches `(id, text)`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BpeCodec(description)
+        release_memory()  # what reading the description took
         for batch in batches:
             for first, ids, starts in codec.encode(batch.column(1)):
                 columns = make(codec, ids, starts)

@@ -11,7 +11,7 @@ from martsmith.llm.words import SpanHash, Texts, chunks, find_words
 
 #: Distinct pieces kept before the encoder starts afresh.
 MAX_PIECES = 1 << 20
-#: Bytes of text encoded at once.
+#: Bytes of text encoded at once, unless an encoder asks for less.
 TEXT_BYTES = 1 << 21
 
 #: First two bytes of white space beyond ASCII, and of some other characters.
@@ -42,8 +42,8 @@ class PieceEncoder:
     `gaps`, texts that hold white space beyond ASCII may break this, so they are encoded whole.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Ids], gaps: bool = False):
-        self.encode_pieces, self.gaps = encode_pieces, gaps
+    def __init__(self, encode_pieces: Callable[[list[str]], Ids], gaps: bool = False, text_bytes: int = TEXT_BYTES):
+        self.encode_pieces, self.gaps, self.text_bytes = encode_pieces, gaps, text_bytes
         self._clear()
 
     def _clear(self) -> None:
@@ -78,7 +78,7 @@ class PieceEncoder:
 
     def __call__(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Runs of texts: the first one's row, the ids of all in order, and where each text's begin."""
-        for texts in chunks(column, TEXT_BYTES):
+        for texts in chunks(column, self.text_bytes):
             if len(self.codes) > MAX_PIECES:
                 self._clear()
             begin, end, text = self._pieces(texts)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martsmith.llm.tables import broadcast_if_small, read_table, stored
+from martsmith.llm.tables import match_rows, read_table, stored
 
 #: Characters that do not count when texts are compared: space and the controls 9 to 13.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -67,10 +67,9 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     marked = _mark_copies(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
     stays = F.col("winner") & (F.col("place") == 1)
-    rows = stored(marked.groupBy(F.col("id").alias("row_id"), F.col("row").alias("row_code"))
+    rows = stored(marked.groupBy(F.struct("id", F.col("row").alias("code")).alias("key"))
                   .agg(F.max(stays).alias("stays"), F.count(F.lit(1)).alias("n")), "rows")
-    gone = broadcast_if_small(rows.where("not stays"))
-    left = docs.join(gone, F.col(id_column).eqNullSafe(F.col("row_id")) & (F.xxhash64(text_column) == F.col("row_code")), "left_anti")
+    left = match_rows(docs, rows.where("not stays").select("key"), "left_anti", id_column, text_column)
     return left if rows.where("stays and n > 1").isEmpty() else left.dropDuplicates([id_column, text_column])
 
 

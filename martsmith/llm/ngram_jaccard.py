@@ -359,5 +359,5 @@ def drop_similar(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of `docs` without those that `similar_components` links to a smaller id."""
     found = similar_components(docs, size, num, den, id_column, text_column)
-    gone = found.where(F.col("component_id") < F.col(id_column)).select(F.col(id_column).alias("gone_id")).distinct()
-    return docs.join(broadcast_if_small(stored(gone, "similar")), F.col(id_column) == F.col("gone_id"), "left_anti")
+    gone = found.where(F.col("component_id") < F.col(id_column)).select(F.col(id_column).alias("id")).distinct()
+    return docs.alias("d").join(broadcast_if_small(stored(gone, "similar")).alias("t"), F.col(f"d.`{id_column}`") == F.col("t.id"), "left_anti")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martsmith.llm.tables import broadcast_if_small, read_table, stored
+from martsmith.llm.tables import broadcast_if_small, match_rows, read_table, row_key, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in order of their names, repeated as often as needed.
@@ -129,11 +129,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, cap: int =
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The rows of `docs`, each as often as `mix_sources` takes it."""
-    id_column = options.get("id_column", "doc_id")
-    copies = mix_sources(docs, **options).groupBy("id").agg(F.min("copies").cast("int").alias("copies"))
-    copies = broadcast_if_small(stored(copies.where("copies > 0").select(F.col("id").alias("taken_id"), F.col("copies").alias("taken_copies")), "copies"))
-    taken = docs.join(copies, F.col(id_column).eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("taken_copy", F.explode(F.sequence(F.lit(1), "taken_copies"))).select(*docs.columns)
+    id_column, text_column = options.get("id_column", "doc_id"), options.get("text_column", "text")
+    keyed = docs.withColumn(id_column, row_key(id_column, text_column))
+    copies = mix_sources(keyed, **options).groupBy(F.col("id").alias("key")).agg(F.min("copies").cast("int").alias("copies"))
+    taken = match_rows(docs, stored(copies.where("copies > 0"), "copies"), "inner", id_column, text_column)
+    return taken.select("d.*", F.explode(F.sequence(F.lit(1), "t.copies"))).toDF(*docs.columns, "copy of the row").drop("copy of the row")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import lookup_join
@@ -72,6 +72,17 @@ def broadcast_if_small(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def row_key(id_column: str, text_column: str) -> Column:
+    """What tells rows apart whose ids may repeat or be missing: the id with a hash of the text."""
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("code"))
+
+
+def match_rows(docs: DataFrame, table: DataFrame, how: str, id_column: str, text_column: str) -> DataFrame:
+    """Join `docs`, as `d`, to a table with `row_key` in `key`, as `t`; their other columns may share names."""
+    same = F.col(f"d.`{id_column}`").eqNullSafe(F.col("t.key.id")) & (F.xxhash64(f"d.`{text_column}`") == F.col("t.key.code"))
+    return docs.alias("d").join(broadcast_if_small(table).alias("t"), same, how)
+
+
 def join_codes(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", limit: int = 1_000_000) -> DataFrame:
     """Join `rows` to the columns that `table` has for their `key`: by broadcast if it is small, else with frequent keys salted."""
     if table.limit(limit + 1).count() <= limit:
