@@ -270,6 +270,42 @@ def point_in_time_join(
     return j.select(*out_cols, *[F.col("__h_" + a).alias(a) for a in attributes])
 
 
+def content_history(rows: DataFrame, key: str, loaded_at: str, tracked: Sequence[str]) -> DataFrame:
+    """Type 2 history of a feed without update times: a version opens where a load brings other content.
+
+    Loads of a key follow each other by ``loaded_at``; a run of loads with equal ``tracked`` columns
+    (NULL equals NULL) is one version, and a key missing from a load stays as it was. Of differing
+    rows in one load the greatest counts, compared column by column with NULL lowest. Every load
+    leaves one row per key before the shuffle by key, however often its files repeat.
+    """
+    loads = rows.groupBy(key, F.col(loaded_at).alias("valid_from")).agg(F.max(F.struct(*tracked)).alias("__content"))
+    by_load = Window.partitionBy(key).orderBy("valid_from")
+    marked = loads.select("*", F.lag("__content").over(by_load).alias("__before"), (F.row_number().over(by_load) == 1).alias("__first"))
+    opened = marked.where(F.col("__first") | ~F.col("__content").eqNullSafe(F.col("__before")))
+    return opened.select(key, "__content.*", "valid_from", F.lead("valid_from").over(by_load).alias("valid_to"))
+
+
+def as_of_join(facts: DataFrame, history: DataFrame, key: str, ts: str, attributes: Sequence[str],
+               hot: dict | None = None) -> DataFrame:
+    """Attach to each fact the attributes of its key's version in force at the time ``ts``.
+
+    Facts and versions of a key are sorted together by time, and the last version is carried forward,
+    so no fact meets every version of its key. A fact before the first version, after the end of the
+    last one, or without a key or time gets NULL attributes. Keys in ``hot`` are split as in
+    :mod:`martsmith.operators.joins`, with their versions in every part.
+    """
+    hot = hot or {}
+    fact = salt_fact(facts, key, hot)
+    versions = salt_dimension(history.where(F.col(key).isNotNull()), key, hot)
+    version = F.struct("valid_to", *(F.col(a).alias(f"a{k}") for k, a in enumerate(attributes)))
+    timeline = fact.select(key, SALT, F.col(ts).alias("__at"), F.lit(1).alias("__kind"), F.struct(*facts.columns).alias("__fact")).unionByName(
+        versions.select(key, SALT, F.col("valid_from").alias("__at"), F.lit(0).alias("__kind"), version.alias("__version")), allowMissingColumns=True)
+    so_far = Window.partitionBy(key, SALT).orderBy("__at", "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    found = timeline.select("__kind", "__at", "__fact", F.last("__version", ignorenulls=True).over(so_far).alias("__v")).where("__kind = 1")
+    valid = F.col("__v.valid_to").isNull() | (F.col("__at") < F.col("__v.valid_to"))
+    return found.select("__fact.*", *(F.when(valid, F.col(f"__v.a{k}")).alias(a) for k, a in enumerate(attributes)))
+
+
 def change_log(history: DataFrame, keys: str | Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """One row per changed tracked column between consecutive versions of a key.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -109,10 +109,32 @@ def reconcile(left: DataFrame, right: DataFrame, left_name: str = "left_only",
               right_name: str = "right_only", side: str = "side") -> DataFrame:
     """Rows of either table without a match in the other, compared as multisets.
 
-    NULL equals NULL. ``exceptAll`` in each direction keeps repeated rows.
+    NULL equals NULL, and repeated rows count. Rows of both tables are counted
+    together, with opposite signs, so each table is shuffled once.
     """
     cols = left.columns
-    r = right.select(*cols)
-    a = left.exceptAll(r).withColumn(side, F.lit(left_name))
-    b = r.exceptAll(left).withColumn(side, F.lit(right_name))
-    return a.unionByName(b)
+    signed = left.withColumn("__n", F.lit(1)).unionByName(right.select(*cols).withColumn("__n", F.lit(-1)))
+    surplus = signed.groupBy(*cols).agg(F.sum("__n").cast("int").alias("__n")).where("__n <> 0")
+    name = F.when(F.col("__n") > 0, left_name).otherwise(right_name)
+    return surplus.select(*cols, F.explode(F.array_repeat(name, F.abs("__n"))).alias(side))
+
+
+def _row_digest(columns: Sequence[str]) -> Column:
+    """Two hashes of a row's values and of which of them are NULL."""
+    missing = F.concat(*(F.when(F.col(c).isNull(), "0").otherwise("1") for c in columns))
+    return F.struct(*(F.xxhash64(F.lit(k), missing, *columns).alias(f"h{k}") for k in range(2)))
+
+
+def keyed_changes(stored: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """``(key, action)`` for every key of two tables with unique keys.
+
+    ``added`` is only in the target, ``removed`` only in the stored table,
+    ``replaced`` differs in some column and ``kept`` in none (NULL equals
+    NULL). Only keys and hashes of rows are shuffled, once for both tables.
+    """
+    sides = [df.select(key, F.lit(name).alias("__side"), _row_digest(target.columns).alias("__row")) for df, name in ((stored, "old"), (target, "new"))]
+    both = sides[0].unionByName(sides[1]).groupBy(key).agg(
+        *(F.max(F.when(F.col("__side") == s, F.col("__row"))).alias(s) for s in ("old", "new")))
+    action = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.col("old") == F.col("new"), "kept").otherwise("replaced"))
+    return both.select(key, action.alias("action"))

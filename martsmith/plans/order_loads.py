@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.columns import md5_key, to_cents, ts_literal
 from martsmith.operators.history import scd2_snapshot
-from martsmith.operators.incremental import merge_upsert, reconcile, watermark_filter
+from martsmith.operators.incremental import keyed_changes, merge_upsert, reconcile, watermark_filter
 from martsmith.operators.joins import hot_keys
 from martsmith.operators.latest import latest_per_key
 from martsmith.plans import sales
 from martsmith.plans.build import full_refresh_fact
 from martsmith.plans.customer_history import RUN1_TS, RUN2_TS, SPLIT_DAY
+from martsmith.sources.partitioned import PartitionedTable
 from martsmith.sources.store import TableStore, new_run_dir
 from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, latest_sql, source_scan
 
@@ -66,15 +67,32 @@ def _load_fact(store: TableStore, raw_orders: DataFrame, customers: DataFrame, r
                             "customer_id", run_ts=run_ts, invalidate_hard_deletes=True)
     history = store.write(history, "snap_customers")
     dim = store.write(sales.dim_customers(history), "dim_customers")
-    target = store.read("fact_orders")
-    hot = hot_keys(raw_orders, "customer_id")
+    table = stored_fact(store)
+    target = table.read()
     if target is None or full_refresh:
-        fact = sales.build_fact(sales.current_orders(raw_orders), customers, dim, hot=hot)
-    else:
-        batch = sales.build_fact(newer_current_orders(raw_orders, watermark_value(target)),
-                                 customers, dim, hot=hot)
-        fact = merge_upsert(target, batch, "order_id")
-    return store.write(fact, "fact_orders")
+        hot = hot_keys(raw_orders, "customer_id")
+        return table.replace(sales.build_fact(sales.current_orders(raw_orders), customers, dim, hot=hot))
+    # The batch is stored once: its hot customers are counted and its facts built from there.
+    newer = store.write(newer_current_orders(raw_orders, watermark_value(target)), "newer_orders")
+    return table.merge(sales.build_fact(newer, customers, dim, hot=hot_keys(newer, "customer_id")), "order_id")
+
+
+def stored_fact(store: TableStore) -> PartitionedTable:
+    """The stored order fact, in partitions by the month of the order."""
+    return PartitionedTable(store, "fact_orders", F.date_format("order_date", "yyyy-MM"))
+
+
+def repair_fact(store: TableStore, target: DataFrame) -> DataFrame:
+    """Bring the stored fact in line with a full rebuild and say what was done with each order.
+
+    Only orders that the stored fact lacks, or has with other values, are written, and only into
+    their partitions; none is deleted. ``action`` is ``added``, ``replaced`` or ``kept``. A second repair
+    finds nothing to write, and a stopped one leaves the stored fact as it was.
+    """
+    table = stored_fact(store)
+    changes = store.write(keyed_changes(table.read(), target, "order_id").where("action in ('added', 'replaced')"), "fact_orders_changes")
+    repaired = table.merge(target.join(changes.select("order_id"), "order_id", "left_semi"), "order_id")
+    return repaired.join(changes, "order_id", "left").select(*target.columns, F.coalesce("action", F.lit("kept")).alias("action"))
 
 
 # ---------------------------------------------------------------- replay
@@ -156,14 +174,24 @@ def orders_merged(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_two_loads(spark: SparkSession, root: str, job: str = "fact_incremental") -> DataFrame:
     """The fact after a first full load and one incremental load."""
+    return _load_twice(spark, root, TableStore(spark, new_run_dir(spark, job)))
+
+
+def _load_twice(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
     orders = source_scan(spark, root, RAW_ORDERS)
     customers = source_scan(spark, root, RAW_CUSTOMERS)
-    store = TableStore(spark, new_run_dir(spark, job))
     early = F.col("ingest_date") < SPLIT_DAY
     load_fact(store, orders.where(early), customers.where(early), RUN1_TS)
     return load_fact(store, orders, customers, RUN2_TS)
 
 
+def fact_repaired(spark: SparkSession, root: str) -> DataFrame:
+    """The incrementally loaded fact, repaired to equal a full rebuild, with what was done with each order."""
+    store = TableStore(spark, new_run_dir(spark, "fact_repair"))
+    _load_twice(spark, root, store)
+    return repair_fact(store, full_refresh_fact(spark, root))
+
+
 def fact_daily_replay(spark: SparkSession, root: str) -> DataFrame:
     """The fact after one incremental load per ingest day, stored in two batches of days."""
     raw = source_scan(spark, root, RAW_ORDERS)
@@ -244,6 +272,16 @@ UNION ALL
 (SELECT *, 'full_only' AS side FROM (SELECT * FROM full_ EXCEPT ALL SELECT * FROM inc))
 """
 
+FACT_REPAIRED_SQL = f"""
+WITH inc AS ({FACT_TWO_LOADS_SQL}),
+     full_ AS ({_fact('(' + _current('raw_orders', 'order_id') + ')',
+                      '(' + _current('raw_customers', 'customer_id') + ')')}),
+     same AS (SELECT * FROM full_ INTERSECT SELECT * FROM inc)
+SELECT f.*, CASE WHEN f.order_id IN (SELECT order_id FROM same) THEN 'kept'
+                 WHEN f.order_id IN (SELECT order_id FROM inc) THEN 'replaced' ELSE 'added' END AS action
+FROM full_ f
+"""
+
 FACT_REPLAY_SQL = """
 WITH d AS (SELECT ingest_date, max(updated_at) AS m FROM raw_orders GROUP BY ingest_date),
 p AS (SELECT ingest_date,

@@ -27,6 +27,11 @@ def _store(spark, name):
     return TableStore(spark, new_run_dir(spark, name))
 
 
+def _newest(tables) -> dt.datetime:
+    """The greatest update time of the orders, which a first load leaves as watermark."""
+    return tables["raw_orders"].agg(F.max("updated_at")).first()[0]
+
+
 def _extra_orders(tables, rows):
     """Order rows copied from order 2 with new ids, statuses and update times."""
     base = tables["raw_orders"].where("order_id = 'ORD-000002'")
@@ -54,7 +59,7 @@ def test_late_tied_and_null_updates_wait_for_a_full_refresh(spark, tables):
     store = _store(spark, "pipeline_late")
     load_fact(store, tables["raw_orders"], tables["raw_customers"], RUN1)
     # Made-up late orders: one tied with the watermark, one older, one without a time.
-    late = _extra_orders(tables, [("ORD-900001", "pending", "2024-02-20 00:00:00"),
+    late = _extra_orders(tables, [("ORD-900001", "pending", str(_newest(tables))),
                                   ("ORD-900002", "pending", "2024-02-01 00:00:00"),
                                   ("ORD-900003", "pending", None)])
     orders = tables["raw_orders"].unionByName(late)
@@ -67,8 +72,8 @@ def test_late_tied_and_null_updates_wait_for_a_full_refresh(spark, tables):
 def test_changed_and_new_orders_are_merged(spark, tables):
     store = _store(spark, "pipeline_merge")
     load_fact(store, tables["raw_orders"], tables["raw_customers"], RUN1)
-    changes = _extra_orders(tables, [("ORD-000001", "cancelled", "2024-03-01 00:00:00"),
-                                     ("ORD-000051", "pending", "2024-03-01 00:00:00")])
+    later = str(_newest(tables) + dt.timedelta(days=1))
+    changes = _extra_orders(tables, [("ORD-000001", "cancelled", later), ("ORD-000051", "pending", later)])
     fact = load_fact(store, tables["raw_orders"].unionByName(changes),
                      tables["raw_customers"], RUN2)
     assert fact.count() == 51
@@ -79,7 +84,7 @@ def test_customer_change_opens_a_version_but_keeps_the_key_and_old_fact_values(s
     store = _store(spark, "pipeline_scd")
     load_fact(store, tables["raw_orders"], tables["raw_customers"], RUN1)
     c2 = (tables["raw_customers"].where("customer_id = 'CUST-00002'")
-          .withColumn("tier", F.lit("Platinum"))
+          .withColumn("tier", F.lit("Diamond"))
           .withColumn("updated_at", F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")))
     customers = tables["raw_customers"].unionByName(c2)
     fact = load_fact(store, tables["raw_orders"], customers, RUN2)
@@ -90,9 +95,10 @@ def test_customer_change_opens_a_version_but_keeps_the_key_and_old_fact_values(s
     dim = store.read("dim_customers")
     assert dim.count() == 20
     orders_of_c2 = fact.where("customer_id = 'CUST-00002'").collect()
-    assert {r["order_id"] for r in orders_of_c2} == {"ORD-000001", "ORD-000021", "ORD-000041"}
+    placed = tables["raw_orders"].where("customer_id = 'CUST-00002'").select("order_id").distinct().collect()
+    assert {r["order_id"] for r in orders_of_c2} == {r["order_id"] for r in placed} != set()
     # Their update times did not move, so they keep the tier they were loaded with.
-    assert all(r["customer_tier"] != "Platinum" for r in orders_of_c2)
+    assert all(r["customer_tier"] != "Diamond" for r in orders_of_c2)
 
 
 def test_customer_not_yet_snapshotted_gives_null_key_but_segment(spark, tables):
@@ -106,11 +112,12 @@ def test_customer_not_yet_snapshotted_gives_null_key_but_segment(spark, tables):
 
 
 def test_duplicated_customer_multiplies_orders(spark, tables):
+    orders = tables["raw_orders"].groupBy("customer_id").count().orderBy(F.desc("count")).first()
     customers = tables["raw_customers"].unionByName(
-        tables["raw_customers"].where("customer_id = 'CUST-00004'"))
+        tables["raw_customers"].where(F.col("customer_id") == orders["customer_id"]))
     joined = sales.orders_with_customers(sales.stage_orders(tables["raw_orders"]),
                                          sales.stage_customers(customers))
-    assert joined.count() == 53
+    assert joined.count() == 50 + orders["count"]
 
 
 def test_staging_rejects_malformed_dates_and_oversized_amounts(spark, tables):
