@@ -27,7 +27,7 @@ def maximal_turns(turns: DataFrame) -> DataFrame:
     rows = turns.where("conv_id is not null").select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     prefixes = conversation_prefixes(rows.dropDuplicates())
     whole = prefixes.where("rest = 1").groupBy("node").agg(F.min("conv_id").alias("conv_id"))
-    longest = whole.join(prefixes.where("rest > 1").select("node"), "node", "left_anti").select("conv_id")
+    longest = whole.join(prefixes.where("rest > 1").select("node").distinct(), "node", "left_anti").select("conv_id")
     return join_codes(rows, stored(longest, "longest-conversations"), "conv_id")
 
 
