@@ -11,10 +11,10 @@ NULL counting as one. NULLs pass ``unique``, ``accepted_values``,
 ``relationships`` and ``positive``; they are left to ``not_null``.
 Comparisons are exact: case and spaces matter.
 
-Plan: all ``not_null`` rules of one table fuse into a single aggregate over
-one column-pruned scan. Every other rule is a grouped count on its column
-with map-side partial aggregation, so the shuffle carries one row per
-distinct value per task, never the table.
+Plan: all rules of one table that need no other table share one column-pruned
+scan and one grouped count of (rule, value) with map-side partial aggregation.
+Only values that break a rule, or that have to be unique, enter it, so the
+shuffle carries one row per such value and task, never the table.
 """
 
 from __future__ import annotations
@@ -136,47 +136,47 @@ def _report_row(table: str, column: str, check: str, rows: Column, groups: Colum
     ]
 
 
-def _counted(table: str, column: str, check: str, failing: DataFrame, weight: str | None) -> DataFrame:
-    rows = F.coalesce(F.sum(weight), F.lit(0)) if weight else F.count(F.lit(1))
-    return failing.agg(*_report_row(table, column, check, rows, F.count(F.lit(1))))
-
-
 def _rule_report(table: str, df: DataFrame, rule: Rule, tables: Mapping[str, DataFrame]) -> DataFrame:
-    if isinstance(rule, Unique):
-        dup = check_unique(df, rule.column)
-        return _counted(table, rule.column_name, rule.name, dup, "row_count")
-    if isinstance(rule, AcceptedValues):
-        bad = check_accepted_values(df, rule.column, rule.values)
-        return _counted(table, rule.column, rule.name, bad, "row_count")
-    if isinstance(rule, Positive):
-        bad = (check_positive(df, rule.column).groupBy(rule.column)
-               .agg(F.count(F.lit(1)).alias("row_count")))
-        return _counted(table, rule.column, rule.name, bad, "row_count")
     if isinstance(rule, Relationship):
-        bad = (check_relationships(df, rule.column, tables[rule.parent], rule.parent_column)
-               .groupBy(rule.column).agg(F.count(F.lit(1)).alias("row_count")))
-        return _counted(table, rule.column, rule.name, bad, "row_count")
-    if isinstance(rule, CustomRule):
-        bad = (rule.violations(df).groupBy(rule.column)
-               .agg(F.count(F.lit(1)).alias("row_count")))
-        return _counted(table, rule.column, rule.name, bad, "row_count")
-    raise TypeError(f"unsupported rule {rule!r}")
-
-
-def _not_null_report(table: str, df: DataFrame, rules: Sequence[NotNull]) -> DataFrame:
-    """All not-null rules of one table in one aggregate, unpivoted to one row per rule."""
-    aggs = [F.count_if(F.col(r.column).isNull()).alias(f"__nn{i}") for i, r in enumerate(rules)]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(r.column).alias("column_name"), F.col(f"__nn{i}").alias("failing_rows"))
-        for i, r in enumerate(rules)
-    ])
-    long = wide.select(F.inline(rows))
-    return long.select(
-        F.lit(table).alias("table_name"), "column_name", F.lit("not_null").alias("check_name"),
-        F.col("failing_rows").cast("bigint").alias("failing_rows"),
-        F.when(F.col("failing_rows") > 0, 1).otherwise(0).cast("bigint").alias("failing_groups"),
-    )
+        bad = check_relationships(df, rule.column, tables[rule.parent], rule.parent_column)
+    elif isinstance(rule, CustomRule):
+        bad = rule.violations(df)
+    else:
+        raise TypeError(f"unsupported rule {rule!r}")
+    counts = bad.groupBy(rule.column).agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.agg(*_report_row(table, rule.column, rule.name, F.coalesce(F.sum("row_count"), F.lit(0)),
+                                   F.count(F.lit(1))))
+
+
+def _counted_value(number: int, rule: Rule) -> Column:
+    """The rule's number and a row's value, if that breaks the rule or has to be unique; else NULL."""
+    c = F.col(rule.column) if isinstance(rule.column, str) else rule.column
+    if isinstance(rule, NotNull):
+        counts = c.isNull()
+    elif isinstance(rule, Unique):
+        counts = c.isNotNull()
+    elif isinstance(rule, AcceptedValues):
+        counts = c.isNotNull() & ~c.isin(list(rule.values))
+    else:
+        counts = c <= 0
+    return F.when(counts, F.struct(F.lit(number).alias("rule"), c.cast("string").alias("value")))
+
+
+def _column_rules_report(table: str, df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """All rules on single columns of one table from one scan and one grouped count."""
+    entries = [_counted_value(i, r) for i, r in enumerate(rules)]
+    counts = (df.select(F.inline(F.array_compact(F.array(*entries))))
+              .groupBy("rule", "value").agg(F.count(F.lit(1)).alias("row_count")))
+    unique = [i for i, r in enumerate(rules) if isinstance(r, Unique)]
+    failing = counts.where(~F.col("rule").isin(unique) | (F.col("row_count") > 1)) if unique else counts
+    # One aggregate without keys has a row even if nothing fails; it is then turned to one row per rule.
+    wide = failing.agg(*[F.struct(F.coalesce(F.sum(F.when(F.col("rule") == i, F.col("row_count"))), F.lit(0)).alias("rows"),
+                                  F.count_if(F.col("rule") == i).alias("groups")).alias(f"rule_{i}")
+                         for i in range(len(rules))])
+    return wide.select(F.inline(F.array(*[
+        F.struct(*_report_row(table, r.column_name if isinstance(r, Unique) else r.column, r.name,
+                              F.col(f"rule_{i}.rows"), F.col(f"rule_{i}.groups")))
+        for i, r in enumerate(rules)])))
 
 
 def contract_report(tables: Mapping[str, DataFrame], contracts: Mapping[str, Sequence[Rule]]) -> DataFrame:
@@ -188,12 +188,10 @@ def contract_report(tables: Mapping[str, DataFrame], contracts: Mapping[str, Seq
     parts: list[DataFrame] = []
     for table, rules in contracts.items():
         df = tables[table]
-        nn = [r for r in rules if isinstance(r, NotNull)]
-        if nn:
-            parts.append(_not_null_report(table, df, nn))
-        for rule in rules:
-            if not isinstance(rule, NotNull):
-                parts.append(_rule_report(table, df, rule, tables))
+        single = [r for r in rules if isinstance(r, NotNull | Unique | AcceptedValues | Positive)]
+        if single:
+            parts.append(_column_rules_report(table, df, single))
+        parts += [_rule_report(table, df, r, tables) for r in rules if r not in single]
     out = reduce(lambda a, b: a.unionByName(b), parts)
     out = out.withColumn("status", F.when(F.col("failing_rows") == 0, "pass").otherwise("fail"))
     return out.select("table_name", "column_name", "check_name", "failing_rows",

@@ -33,7 +33,7 @@ from martsmith.operators.profile import (
     top_values,
 )
 from martsmith.plans import sales
-from martsmith.plans.build import run_build
+from martsmith.plans.build import customer_dimension, run_build
 from martsmith.sources.store import TableStore, load_row_counts, new_run_dir
 from martsmith.sources.tables import (
     ORDER_STATUS_CODES,
@@ -283,8 +283,8 @@ def fact_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_report(spark: SparkSession, root: str) -> DataFrame:
-    """The 17 customer dimension rules."""
-    return contract_report(_built_marts(spark, root, "dim_report"), sales.DIM_CONTRACTS)
+    """The 17 customer dimension rules; the order fact isn't built for them."""
+    return contract_report({"dim_customers": customer_dimension(spark, root)}, sales.DIM_CONTRACTS)
 
 
 def mart_report(spark: SparkSession, root: str) -> DataFrame:
