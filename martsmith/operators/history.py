@@ -152,6 +152,15 @@ def scd2_snapshot(
     return touched.unionByName(closed.select(*data_cols, *SCD_COLUMNS), allowMissingColumns=True)
 
 
+def open_and_missing(history: DataFrame, source: DataFrame, keys: str | Sequence[str]) -> tuple[int, int]:
+    """How many keys have an open version, and how many of those the source lacks."""
+    keys = _keys(keys)
+    present = source.select(*keys).distinct().withColumn("__present", F.lit(1))
+    row = (current_versions(history).select(*keys).join(present, keys, "left")
+           .agg(F.count(F.lit(1)), F.count_if(F.col("__present").isNull())).first())
+    return row[0], row[1]
+
+
 def scd2_replay(
     history: DataFrame | None,
     rows: DataFrame,

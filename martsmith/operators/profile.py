@@ -138,7 +138,49 @@ def schema_report(df: DataFrame, expected: Mapping[str, str],
     return counts.select(F.inline(F.array(*structs)))
 
 
-def expected_types(schema: T.StructType, columns: Sequence[str] | None = None) -> dict[str, str]:
-    """Column name to Spark SQL type name, for :func:`schema_report`."""
-    cols = columns or schema.names
-    return {c: schema[c].dataType.simpleString() for c in cols}
+def type_drift(df: DataFrame, declared: T.StructType) -> DataFrame:
+    """Compare names and types of a typed feed with its declared columns, and count what a cast would lose.
+
+    One row per declared or delivered column: ``expected_type`` (NULL if not declared), ``found_type``
+    (NULL if not delivered), ``status`` (``same``, ``changed``, ``missing`` or ``extra``) and
+    ``lost_values``. A value is lost if it doesn't come back unchanged from a cast to the declared type;
+    text is lost if it doesn't read as that type. All columns are counted in one scan.
+    """
+    expected = {f.name: f.dataType for f in declared.fields}
+    found = {f.name: f.dataType for f in df.schema.fields}
+    changed = [c for c in expected if c in found and expected[c] != found[c]]
+    lost = []
+    for c in changed:
+        cast = F.col(c).try_cast(expected[c])
+        if isinstance(found[c], T.StringType):
+            back = cast.isNotNull()
+            if isinstance(expected[c], T.NumericType):  # "1.25" reads as an integer or a shorter decimal, but not exactly
+                back &= cast.try_cast("double") == F.col(c).try_cast("double")
+        else:
+            back = cast.try_cast(found[c]) == F.col(c)
+        lost.append(F.count_if(F.col(c).isNotNull() & ~F.coalesce(back, F.lit(False))).alias(f"lost_{len(lost)}"))
+    counts = df.agg(*lost) if lost else df.sparkSession.range(1)
+
+    def row(c: str):
+        status = "missing" if c not in found else "extra" if c not in expected else "changed" if c in changed else "same"
+        names = [types[c].simpleString() if c in types else None for types in (expected, found)]
+        return F.struct(F.lit(c).alias("column_name"), F.lit(names[0]).cast("string").alias("expected_type"),
+                        F.lit(names[1]).cast("string").alias("found_type"), F.lit(status).alias("status"),
+                        (F.col(f"lost_{changed.index(c)}") if c in changed else F.lit(0)).cast("bigint").alias("lost_values"))
+    return counts.select(F.inline(F.array(*[row(c) for c in dict.fromkeys([*expected, *found])])))
+
+
+def column_audit(df: DataFrame) -> DataFrame:
+    """Per column: rows of the table, filled values, and the lowest and highest value as text, in one scan.
+
+    Values are compared in their own type and text by code point. Timestamps show microseconds.
+    """
+    def text(field: T.StructField, value):
+        if isinstance(field.dataType, T.TimestampNTZType | T.TimestampType):
+            return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return value.cast("string")
+    wide = df.agg(F.count(F.lit(1)).alias("row_count"), *[
+        F.struct(F.lit(f.name).alias("column_name"), F.count(f.name).alias("filled"), text(f, F.min(f.name)).alias("lowest"),
+                 text(f, F.max(f.name)).alias("highest")).alias(f"column_{i}") for i, f in enumerate(df.schema.fields)])
+    columns = F.array(*[f"column_{i}" for i in range(len(df.columns))])
+    return wide.select("row_count", F.inline(columns)).select("column_name", "row_count", "filled", "lowest", "highest")

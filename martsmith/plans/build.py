@@ -14,11 +14,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.operators.history import scd2_snapshot
 from martsmith.operators.joins import hot_keys
 from martsmith.sources.store import TableStore, materialize_view, new_run_dir, record_row_counts
 from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, latest_sql, source_scan
 from martsmith.plans import sales
+from martsmith.plans.customer_history import guarded_snapshot
 
 # The build's snapshot time in the examples: after every row of the feeds.
 BUILD_RUN_TS = "2026-03-01 00:00:00"
@@ -51,10 +51,7 @@ def run_build(store: TableStore, raw_orders: DataFrame, raw_customers: DataFrame
 def _run_steps(store: TableStore, raw_orders: DataFrame, cur_customers: DataFrame,
                run_ts: str, steps) -> DataFrame | None:
     if "snapshot" in steps:
-        source = cur_customers.select(*sales.CUSTOMER_COLUMNS)
-        history = scd2_snapshot(store.read("snap_customers"), source, "customer_id",
-                                run_ts=run_ts, invalidate_hard_deletes=True)
-        store.write(history, "snap_customers")
+        guarded_snapshot(store, cur_customers, run_ts)
     if "dimension" in steps:
         store.write(sales.dim_customers(store.read("snap_customers")), "dim_customers")
     fact = None

@@ -14,6 +14,7 @@ from martsmith.operators.history import (
     SCD_COLUMNS,
     change_log,
     history_as_of,
+    open_and_missing,
     point_in_time_join,
     scd2_replay,
     scd2_snapshot,
@@ -47,6 +48,28 @@ def snapshot_run(store: TableStore, raw_customers: DataFrame, run_ts: str,
     return store.write(history.select(*HISTORY_COLUMNS), name)
 
 
+def guarded_snapshot(store: TableStore, source: DataFrame, run_ts: str, max_missing_percent: int = 20,
+                     name: str = "snap_customers") -> DataFrame:
+    """One snapshot run that refuses a cut-short extract; returns the history then in force.
+
+    ``source`` has one row per customer. Missing customers are closed, but if more than
+    ``max_missing_percent`` of the customers with an open version are missing, the history stays as it
+    is. Each run is recorded in the table ``<name>_runs`` before the history changes.
+    """
+    history = store.read(name)
+    source = source.where(F.col("updated_at").isNotNull()).select(*sales.CUSTOMER_COLUMNS)
+    known, missing = (0, 0) if history is None else open_and_missing(history, source, "customer_id")
+    accepted = missing * 100 <= max_missing_percent * known
+    run = store.spark.createDataFrame([(str(run_ts), accepted, known, missing)],
+                                      "run_ts string, accepted boolean, open_customers bigint, missing_customers bigint")
+    runs = store.read(f"{name}_runs")
+    store.write((run if runs is None else runs.unionByName(run)).coalesce(1), f"{name}_runs")
+    if not accepted:
+        return history
+    return store.write(scd2_snapshot(history, source, "customer_id", run_ts=run_ts, invalidate_hard_deletes=True)
+                       .select(*HISTORY_COLUMNS), name)
+
+
 def two_run_history(spark: SparkSession, root: str, job: str) -> DataFrame:
     raw = source_scan(spark, root, RAW_CUSTOMERS)
     store = TableStore(spark, new_run_dir(spark, job))
@@ -93,6 +116,16 @@ def customer_snapshot_with_returns(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_run(store, raw, "2026-04-01 00:00:00")
 
 
+def customer_snapshot_with_partial_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Three guarded runs, of which the second gets only half of the customers and has to be refused."""
+    raw = source_scan(spark, root, RAW_CUSTOMERS)
+    store = TableStore(spark, new_run_dir(spark, "customer_partial_feed"))
+    current = sales.current_customers(raw)
+    guarded_snapshot(store, sales.current_customers(raw.where(F.col("ingest_date") < SPLIT_DAY)), RUN1_TS)
+    guarded_snapshot(store, current.where(F.substring("customer_id", -1, 1).between("0", "4")), RUN2_TS)
+    return guarded_snapshot(store, current.where(~F.col("customer_id").endswith("7")), "2026-03-02 00:00:00")
+
+
 def customer_state_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Customers as they stood at 2025-03-01, read from the two-run history."""
     history = two_run_history(spark, root, "customer_as_of")
@@ -232,3 +265,18 @@ FROM (SELECT *, CASE WHEN updated_at > TIMESTAMP '2026-03-15 00:00:00' THEN upda
                      ELSE TIMESTAMP '2026-04-01 00:00:00' END AS vf
       FROM s WHERE customer_id LIKE '%7')
 """
+
+# The second run is refused, so the third meets the history of the first. It closes customers whose id ends in 7.
+PARTIAL_FEED_HISTORY_SQL = f"""
+WITH s1 AS (SELECT * FROM ({_CURRENT_BEFORE_SPLIT}) WHERE updated_at IS NOT NULL),
+     s3 AS (SELECT * FROM ({_CURRENT_ALL}) WHERE updated_at IS NOT NULL AND customer_id NOT LIKE '%7'),
+     v AS (
+        SELECT s1.*, CASE WHEN s3.customer_id IS NULL THEN TIMESTAMP '2026-03-02 00:00:00'
+                          WHEN s3.updated_at > s1.updated_at THEN s3.updated_at END AS valid_to
+        FROM s1 LEFT JOIN s3 USING (customer_id)
+        UNION ALL
+        SELECT s3.*, NULL FROM s3 LEFT JOIN s1 USING (customer_id)
+        WHERE s1.customer_id IS NULL OR s3.updated_at > s1.updated_at)
+SELECT {_COLS}, {_scd_id('updated_at')} AS scd_id,
+       updated_at AS scd_updated_at, updated_at AS valid_from, valid_to FROM v
+"""

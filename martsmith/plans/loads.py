@@ -7,28 +7,20 @@ audited and a failed load leaves the previous table in force.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martsmith.datasets.generate import Sizes, generate_sales_tables
+from martsmith.operators.checks import ContractFailure
+from martsmith.operators.profile import column_audit, type_drift
+from martsmith.plans.build import run_build
 from martsmith.sources.csv import csv_union_by_name, seed_load
 from martsmith.sources.store import TableStore, new_run_dir, record_row_counts
-from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_PRODUCTS, source_scan
-
-ORDER_ITEMS_SCHEMA = T.StructType([
-    T.StructField("order_item_id", T.StringType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("product_id", T.StringType()),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("unit_price", T.DecimalType(18, 3)),
-    T.StructField("discount_pct", T.DecimalType(18, 3)),
-    T.StructField("line_total", T.DecimalType(18, 3)),
-    T.StructField("_ingest_timestamp", T.TimestampNTZType()),
-    T.StructField("_source_file", T.StringType()),
-    T.StructField("_batch_id", T.StringType()),
-    T.StructField("ingest_date", T.StringType()),
-])
+from martsmith.sources.tables import (RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_PRODUCTS, RAW_TABLES, feed_schema,
+                                      source_scan)
 
 STATUS_SEED_SCHEMA = T.StructType([
     T.StructField("order_status", T.StringType()),
@@ -38,14 +30,50 @@ STATUS_SEED_SCHEMA = T.StructType([
 ])
 
 
+def load_feed(store: TableStore, landing: str, table: str) -> DataFrame:
+    """Load every landed CSV file under ``landing`` as one raw feed, matching columns by header name."""
+    return store.write(csv_union_by_name(store.spark, landing, feed_schema(table), multi_line=True), table)
+
+
 def load_order_item_files(store: TableStore, landing: str) -> DataFrame:
     """Load every landed order-line CSV under ``landing`` by header name; audit the row count."""
-    df = csv_union_by_name(store.spark, landing, ORDER_ITEMS_SCHEMA)
-    out = store.write(df, RAW_ORDER_ITEMS)
+    out = load_feed(store, landing, RAW_ORDER_ITEMS)
     record_row_counts(store, [RAW_ORDER_ITEMS], "raw_load_audit")
     return out
 
 
+def load_feeds(store: TableStore, landing: str) -> dict[str, DataFrame]:
+    """Load all four raw feeds, each from its own folder under ``landing``, and record their row counts."""
+    tables = {name: load_feed(store, f"{landing}/{name}", name) for name in RAW_TABLES}
+    record_row_counts(store, list(tables), "raw_load_audit")
+    return tables
+
+
+def audit_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """How far each column of the tables is filled, and its lowest and highest value."""
+    return reduce(DataFrame.unionByName, [column_audit(df).select(F.lit(name).alias("table_name"), "*")
+                                          for name, df in tables.items()])
+
+
+def compare_feed_types(store: TableStore, delivered: dict[str, DataFrame], declared: dict[str, T.StructType]) -> DataFrame:
+    """Write and return a report of the feeds' names and types against the declared ones."""
+    return store.write(reduce(DataFrame.unionByName, [
+        type_drift(delivered[name], schema).select(F.lit(name).alias("table_name"), "*")
+        for name, schema in declared.items()]), "type_drift_report")
+
+
+def build_if_complete(store: TableStore, delivered: dict[str, DataFrame], declared: dict[str, T.StructType]) -> DataFrame:
+    """Compare the feeds with their declared types, then build the marts, unless a declared column is missing.
+
+    Raises ContractFailure in that case, with the missing columns; the report stays in the store.
+    """
+    report = compare_feed_types(store, delivered, declared)
+    missing = report.where("status = 'missing'").collect()
+    if missing:
+        raise ContractFailure("missing columns: " + ", ".join(f"{r['table_name']}.{r['column_name']}" for r in missing))
+    return run_build(store, delivered[RAW_ORDERS], delivered[RAW_CUSTOMERS])
+
+
 def load_status_seed(store: TableStore, path: str) -> DataFrame:
     """Load the order status lookup from its CSV with declared types and store it."""
     return store.write(seed_load(store.spark, path, STATUS_SEED_SCHEMA), "order_status_codes")

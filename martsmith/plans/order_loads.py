@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.columns import md5_key, to_cents, ts_literal
-from martsmith.operators.history import scd2_snapshot
 from martsmith.operators.incremental import keyed_changes, merge_upsert, reconcile, watermark_filter
 from martsmith.operators.joins import hot_keys
 from martsmith.operators.latest import latest_per_key
 from martsmith.plans import sales
 from martsmith.plans.build import full_refresh_fact
-from martsmith.plans.customer_history import RUN1_TS, RUN2_TS, SPLIT_DAY
+from martsmith.plans.customer_history import RUN1_TS, RUN2_TS, SPLIT_DAY, guarded_snapshot
 from martsmith.sources.partitioned import PartitionedTable
 from martsmith.sources.store import TableStore, new_run_dir
 from martsmith.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, latest_sql, source_scan
@@ -62,10 +61,7 @@ def load_fact(store: TableStore, raw_orders: DataFrame, raw_customers: DataFrame
 
 def _load_fact(store: TableStore, raw_orders: DataFrame, customers: DataFrame, run_ts: str,
                full_refresh: bool) -> DataFrame:
-    source = customers.where(F.col("updated_at").isNotNull()).select(*sales.CUSTOMER_COLUMNS)
-    history = scd2_snapshot(store.read("snap_customers"), source,
-                            "customer_id", run_ts=run_ts, invalidate_hard_deletes=True)
-    history = store.write(history, "snap_customers")
+    history = guarded_snapshot(store, customers, run_ts)
     dim = store.write(sales.dim_customers(history), "dim_customers")
     table = stored_fact(store)
     target = table.read()

@@ -16,6 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Options for writing CSV that :func:`csv_union_by_name` reads back unchanged: spaces stay, quotes are
+#: doubled, and empty text is quoted while NULL is not.
+EXACT_TEXT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Stands for an unquoted empty field while reading; no text holds it.
+_NO_VALUE = "\x00"
+
 
 def _split_header(line: str, sep: str) -> tuple[str, ...]:
     return tuple(part.strip().strip('"') for part in line.split(sep))
@@ -71,7 +78,7 @@ def infer_types(text: DataFrame, candidates=INFERENCE_ORDER) -> T.StructType:
 
 
 def csv_union_by_name(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                      sep: str = ",") -> DataFrame:
+                      sep: str = ",", multi_line: bool = False) -> DataFrame:
     """Read every CSV file under ``path`` as one table with ``schema``, matching columns by name.
 
     Each group of files sharing a header is read as text in its own column
@@ -79,15 +86,17 @@ def csv_union_by_name(spark: SparkSession, path: str, schema: T.StructType | Non
     and every column is cast to its type in ``schema`` (ANSI casts, so a
     malformed value fails the load). Without a schema the columns are the
     union of all headers, in order of first appearance, with types from
-    :func:`infer_types`. Unquoted empty fields are NULL. One row per data
-    line: repeated lines stay.
+    :func:`infer_types`. Unquoted empty fields are NULL; quoted ones are empty
+    text, or NULL in a column of another type. One row per data line: repeated
+    lines stay. With ``multi_line`` quoted text may hold line breaks; each file
+    is then read by one task.
     """
     groups = file_headers(spark, path, sep)
     parts = []
     for header, files in groups.items():
         text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        part = (spark.read.schema(text_schema).option("header", "true").option("sep", sep)
-                .option("nullValue", "").option("mode", "FAILFAST").csv(files))
+        part = (spark.read.schema(text_schema).options(**EXACT_TEXT).option("sep", sep).option("multiLine", multi_line)
+                .option("nullValue", _NO_VALUE).option("mode", "FAILFAST").csv(files))
         parts.append(part)
     if not parts:
         return spark.createDataFrame([], schema or T.StructType([]))
@@ -97,6 +106,8 @@ def csv_union_by_name(spark: SparkSession, path: str, schema: T.StructType | Non
     cols = []
     for f in schema.fields:
         c = F.col(f.name) if f.name in merged.columns else F.lit(None)
+        if not isinstance(f.dataType, T.StringType):
+            c = F.nullif(c, F.lit(""))
         cols.append(c.cast(f.dataType).alias(f.name))
     return merged.select(*cols)
 

@@ -7,6 +7,7 @@ and typed, so Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 RAW_ORDERS = "raw_orders"
 RAW_CUSTOMERS = "raw_customers"
@@ -41,6 +42,19 @@ RAW_COLUMNS = {
                    "_ingest_timestamp", "_source_file", "_batch_id", "ingest_date"),
 }
 
+# Types of the raw columns that aren't text; a name has the same type in every feed.
+COLUMN_TYPES = {
+    "order_date": T.DateType(), "quantity": T.IntegerType(),
+    **dict.fromkeys(("created_at", "updated_at", "_ingest_timestamp"), T.TimestampNTZType()),
+    **dict.fromkeys(("total_amount", "unit_price", "discount_pct", "line_total", "cost_price", "weight_kg"),
+                    T.DecimalType(18, 3)),
+}
+
+
+def feed_schema(table: str) -> T.StructType:
+    """Columns and types of a raw feed."""
+    return T.StructType([T.StructField(c, COLUMN_TYPES.get(c, T.StringType())) for c in RAW_COLUMNS[table]])
+
 
 def latest_sql(table: str, keys: str, order: tuple[str, ...], where: str = "TRUE",
                columns: tuple[str, ...] | None = None) -> str:
