@@ -148,7 +148,7 @@ def _rule_report(table: str, df: DataFrame, rule: Rule, tables: Mapping[str, Dat
                                    F.count(F.lit(1))))
 
 
-def _counted_value(number: int, rule: Rule) -> Column:
+def counted_value(number: int, rule: Rule) -> Column:
     """The rule's number and a row's value, if that breaks the rule or has to be unique; else NULL."""
     c = F.col(rule.column) if isinstance(rule.column, str) else rule.column
     if isinstance(rule, NotNull):
@@ -164,7 +164,7 @@ def _counted_value(number: int, rule: Rule) -> Column:
 
 def _column_rules_report(table: str, df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """All rules on single columns of one table from one scan and one grouped count."""
-    entries = [_counted_value(i, r) for i, r in enumerate(rules)]
+    entries = [counted_value(i, r) for i, r in enumerate(rules)]
     counts = (df.select(F.inline(F.array_compact(F.array(*entries))))
               .groupBy("rule", "value").agg(F.count(F.lit(1)).alias("row_count")))
     unique = [i for i, r in enumerate(rules) if isinstance(r, Unique)]
