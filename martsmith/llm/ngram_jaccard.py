@@ -189,12 +189,19 @@ def _deal_keys(costs: np.ndarray):
     return run
 
 
-def linking_pairs(code: np.ndarray, starts: np.ndarray, root: np.ndarray,
+def _ranges(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers begin[k] to begin[k] + length[k] - 1 of each k, one range after the other."""
+    return np.arange(length.sum()) + np.repeat(begin - np.cumsum(length) + length, length)
+
+
+def linking_pairs(code: np.ndarray, starts: np.ndarray, root: np.ndarray, least: np.ndarray,
                   linked: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
     """Pairs of sets that join different roots; pairs within what is already joined are left out.
 
-    `linked(a, others, common)` says which of the others set `a` is linked with, given the number
-    of elements they share.
+    `least[a]` is how many elements set `a` shares at least with any set that it is linked with and
+    whose own `least` is as high. So each such set holds one of any `len(a) - least[a] + 1` elements of
+    `a`, and only holders of its rarest ones are compared. `linked(a, others, common)` says which of
+    them `a` is linked with, given the number of elements they share.
     """
     n = len(starts) - 1
     parent = {int(r): int(r) for r in root}
@@ -205,25 +212,34 @@ def linking_pairs(code: np.ndarray, starts: np.ndarray, root: np.ndarray,
             x = parent[x]
         return x
 
-    _, token = np.unique(code, return_inverse=True)
+    _, token, held_by = np.unique(code, return_inverse=True, return_counts=True)
+    sizes = np.diff(starts)
+    holders = np.repeat(np.arange(n), sizes)[np.argsort(token, kind="stable")]
+    begin = np.cumsum(held_by) - held_by
     links = []
-    held = np.zeros(len(token) + 1, bool)
+    held = np.zeros(len(held_by), bool)
     label = np.array([find(int(r)) for r in root])
-    for a in range(n):
-        other = np.flatnonzero(label != label[a])
-        other = other[other > a]
-        if not len(other):
+    waiting = np.ones(n, bool)
+    for a in np.argsort(least, kind="stable"):
+        waiting[a] = False
+        spare = sizes[a] - max(least[a], 1)
+        if spare < 0 or not (waiting & (label != label[a])).any():
             continue
         mine = token[starts[a] : starts[a + 1]]
+        rare = mine[np.argpartition(held_by[mine], spare)[: spare + 1]]
+        near = np.zeros(n, bool)
+        near[holders[_ranges(begin[rare], held_by[rare])]] = True
+        other = np.flatnonzero(near & waiting & (label != label[a]))
+        if not len(other):
+            continue
         held[mine] = True
-        hits = np.concatenate([[0], np.cumsum(held[token])])
+        common = np.add.reduceat(held[token[_ranges(starts[other], sizes[other])]], np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
         held[mine] = False
-        common = hits[starts[other + 1]] - hits[starts[other]]
         for b in other[linked(a, other, common)]:
             x, y = find(int(label[a])), find(int(label[b]))
             if x != y:
                 parent[max(x, y)] = min(x, y)
-                links.append((a, int(b)))
+                links.append((int(a), int(b)))
                 label[(label == x) | (label == y)] = min(x, y)
     return links
 
@@ -239,7 +255,7 @@ def _compare_keys(table: pa.Table) -> pa.Table:
     keys, agree = table["keys"].combine_chunks(), table["agree"].to_numpy()
     keys = keys.chunk(0) if isinstance(keys, pa.ChunkedArray) else keys
     starts = keys.offsets.to_numpy()
-    pairs = linking_pairs(keys.values.to_numpy()[starts[0] : starts[-1]], starts - starts[0], table["root"].to_numpy(),
+    pairs = linking_pairs(keys.values.to_numpy()[starts[0] : starts[-1]], starts - starts[0], table["root"].to_numpy(), agree,
                           lambda a, other, common: common >= np.minimum(agree[a], agree[other]))
     return _links(table["id"].to_numpy(), pairs)
 
@@ -256,7 +272,7 @@ def _compare_texts(size: int, num: int, den: int):
                 sizes.append(np.diff(starts))
         n = np.concatenate(sizes)
         pairs = linking_pairs(np.concatenate(codes), np.append(0, np.cumsum(n)), table["root"].to_numpy(),
-                              lambda a, other, common: den * common >= num * (n[a] + n[other] - common))
+                              -(-2 * num * n // (num + den)), lambda a, other, common: den * common >= num * (n[a] + n[other] - common))
         return _links(table["id"].to_numpy(), pairs)
 
     return run
