@@ -42,7 +42,7 @@ def tables_in_force(store: TableStore) -> TableStore | None:
     return None if passed is None else TableStore(store.spark, passed["folder"])
 
 
-def _finish(store: TableStore, night: TableStore, run_ts: str, failed_gate: str | None) -> None:
+def finish_night(store: TableStore, night: TableStore, run_ts: str, failed_gate: str | None) -> None:
     """Record the night in the table of runs; without a failed gate this puts its tables in force."""
     run = store.spark.createDataFrame([(store.latest_version(RUNS) + 1, str(run_ts), night.root, failed_gate)],
                                       "run_no int, run_ts string, folder string, failed_gate string")
@@ -54,7 +54,7 @@ def _check(store: TableStore, night: TableStore, run_ts: str, gate: str, report:
     """Stop the night if the report holds a failed rule."""
     failed = report.where("status = 'fail'").count()
     if failed:
-        _finish(store, night, run_ts, gate)
+        finish_night(store, night, run_ts, gate)
         raise ContractFailure(f"{failed} {gate} rules failed; see {REPORT} in {night.root}")
 
 
@@ -81,5 +81,5 @@ def run_night(store: TableStore, landing: str, run_ts: str) -> TableStore:
     rules = {**sales.STAGING_CONTRACTS, **sales.DIM_CONTRACTS, **sales.FACT_CONTRACTS}
     report = night.write(sources.unionByName(contract_report(models, rules)).coalesce(1), REPORT)
     _check(store, night, run_ts, "model", report)
-    _finish(store, night, run_ts, None)
+    finish_night(store, night, run_ts, None)
     return night

@@ -233,7 +233,7 @@ SELECT {_ORDER_COLS} FROM t WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.order_id =
 """
 
 
-def _fact(orders: str, customers: str) -> str:
+def fact_sql(orders: str, customers: str) -> str:
     return f"""
 SELECT md5(o.order_id) AS order_key, o.order_id, o.customer_id,
        CASE WHEN c.updated_at IS NOT NULL THEN md5(c.customer_id) END AS customer_key,
@@ -251,9 +251,9 @@ WITH o1 AS ({_current('raw_orders', 'order_id', _EARLY)}),
      c1 AS ({_current('raw_customers', 'customer_id', _EARLY)}),
      o2 AS ({_current('raw_orders', 'order_id')}),
      c2 AS ({_current('raw_customers', 'customer_id')}),
-     f1 AS ({_fact('o1', 'c1')}),
+     f1 AS ({fact_sql('o1', 'c1')}),
      o2n AS (SELECT * FROM o2 WHERE updated_at > (SELECT max(updated_at) FROM f1)),
-     b AS ({_fact('o2n', 'c2')})
+     b AS ({fact_sql('o2n', 'c2')})
 SELECT * FROM b
 UNION ALL
 SELECT * FROM f1 WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.order_id = f1.order_id)
@@ -261,7 +261,7 @@ SELECT * FROM f1 WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.order_id = f1.order_i
 
 FACT_DIFFERENCES_SQL = f"""
 WITH inc AS ({FACT_TWO_LOADS_SQL}),
-     full_ AS ({_fact('(' + _current('raw_orders', 'order_id') + ')',
+     full_ AS ({fact_sql('(' + _current('raw_orders', 'order_id') + ')',
                       '(' + _current('raw_customers', 'customer_id') + ')')})
 (SELECT *, 'incremental_only' AS side FROM (SELECT * FROM inc EXCEPT ALL SELECT * FROM full_))
 UNION ALL
@@ -270,7 +270,7 @@ UNION ALL
 
 FACT_REPAIRED_SQL = f"""
 WITH inc AS ({FACT_TWO_LOADS_SQL}),
-     full_ AS ({_fact('(' + _current('raw_orders', 'order_id') + ')',
+     full_ AS ({fact_sql('(' + _current('raw_orders', 'order_id') + ')',
                       '(' + _current('raw_customers', 'customer_id') + ')')}),
      same AS (SELECT * FROM full_ INTERSECT SELECT * FROM inc)
 SELECT f.*, CASE WHEN f.order_id IN (SELECT order_id FROM same) THEN 'kept'

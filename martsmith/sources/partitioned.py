@@ -60,19 +60,36 @@ class PartitionedTable:
         """Replace the whole table."""
         return self._put(rows, {})
 
-    def merge(self, batch: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-        """Replace rows whose key is in `batch`, add its other rows, and delete none.
+    def put_partitions(self, rows: DataFrame) -> DataFrame:
+        """Write the partitions of these rows whole, and leave all others as they are."""
+        state = self._state()
+        return self._put(rows, {} if state is None else state[1])
+
+    def delete(self, gone: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+        """Delete the rows whose key is in `gone`; only their partitions are rewritten."""
+        return self.merge(self.read().limit(0), keys, gone)
 
-        The batch is computed once. Partitions are rewritten if they take one of its rows or hold
-        one of its keys so far, and drop out if they are left empty. An empty batch writes nothing.
+    def merge(self, batch: DataFrame, keys: str | Sequence[str], gone: DataFrame | None = None) -> DataFrame:
+        """Replace rows whose key is in `batch`, add its other rows, and delete those whose key is in `gone`.
+
+        The batch is computed once. Partitions are rewritten if they take one of its rows or hold one
+        of the keys so far, and drop out if they are left empty. If no row changes, nothing is written.
         """
         schema, folders = self._state()
         keys = [keys] if isinstance(keys, str) else list(keys)
         batch = self.store.write(batch, f"{self.name}_batch")
-        if batch.isEmpty():
+        changed = batch.select(*keys)
+        if gone is not None:
+            gone = self.store.write(gone.select(*keys).distinct(), f"{self.name}_gone")
+            changed = changed.unionByName(gone)
+        if changed.isEmpty():
             return self.read()
         assert_unique_keys(batch, keys)
-        held = self._scan(schema, list(folders.values())).withColumn(_PART, self.partition).join(batch.select(*keys), keys, "left_semi").select(_PART)
+        held = self._scan(schema, list(folders.values())).withColumn(_PART, self.partition).join(changed, keys, "left_semi").select(_PART)
         touched = {r[0] for r in held.unionByName(batch.select(self.partition.alias(_PART))).distinct().collect()}
+        if not touched:
+            return self.read()
         before = self._scan(schema, [path for part, path in folders.items() if part in touched])
+        if gone is not None:
+            before = before.join(gone, keys, "left_anti").select(*schema.names)
         return self._put(merge_upsert(before, batch, keys, validate=False), {p: f for p, f in folders.items() if p not in touched})
