@@ -196,3 +196,10 @@ def test_returned_key_with_a_backdated_change_keeps_intervals_apart(spark):
         history = scd2_snapshot(history, source(updated, tier), "id", run_ts=run, invalidate_hard_deletes=True)
     spans = [(r["tier"], str(r["valid_from"])[:10], str(r["valid_to"])[:10]) for r in history.orderBy("valid_from").collect()]
     assert spans == [("a", "2024-01-01", "2024-03-01"), ("a", "2024-04-01", "2024-05-01"), ("b", "2024-05-01", "None")]
+
+
+def test_replay_broadcasts_no_history(spark):
+    feed = spark.createDataFrame([("c1", dt.datetime(2024, 1, 1), "d1")], "customer_id string, updated_at timestamp_ntz, day string")
+    feed = feed.withColumn("_ingest_timestamp", F.col("updated_at"))
+    both = scd2_replay(scd2_replay(None, feed, "customer_id", step="day"), feed, "customer_id", step="day")
+    assert "Broadcast" not in both._jdf.queryExecution().executedPlan().toString()
