@@ -50,8 +50,11 @@ class PieceEncoder:
         self.codes = np.zeros(0, np.uint64)  # sorted, with the place of each piece's ids
         self.ids, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _learn(self, codes: np.ndarray, pieces: list[str]) -> None:
-        ids, lengths = self.encode_pieces(pieces)
+    def encode_spans(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Ids:
+        """Ids of the pieces at byte spans of `data`."""
+        return self.encode_pieces(strings(data, begin, end))
+
+    def _learn(self, codes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
         starts = len(self.ids) + np.cumsum(lengths) - lengths
         codes, starts, lengths = np.append(self.codes, codes), np.append(self.starts, starts), np.append(self.lengths, lengths)
         order = np.argsort(codes, kind="stable")
@@ -85,7 +88,7 @@ class PieceEncoder:
             code, first, inverse = np.unique(SpanHash(texts.data)(begin, end), return_index=True, return_inverse=True)
             new = ~np.isin(code, self.codes, assume_unique=True)
             if new.any():
-                self._learn(code[new], strings(texts.data, begin[first[new]], end[first[new]]))
+                self._learn(code[new], *self.encode_spans(texts.data, begin[first[new]], end[first[new]]))
             at = np.searchsorted(self.codes, code)[inverse]
             lengths = self.lengths[at]
             ids = ragged(self.ids, self.starts[at], lengths)

@@ -14,6 +14,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martsmith.llm.encoding import Ids, PieceEncoder
-from martsmith.llm.tables import read_table, stored
+from martsmith.llm.encoding import Ids, PieceEncoder, ragged, strings
+from martsmith.llm.tables import map_batches, read_table, release_memory, stored
+from martsmith.llm.words import SPACE
 from martsmith.sources.store import new_run_dir
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _HEADER, _FOOTER = struct.Struct("<II"), struct.Struct("<IBI")
 _ENTRY = np.dtype([("packed", "<u4"), ("full", "<u4")])
+#: Bytes of pieces that the tokenizers library gets as one text.
+RUN_BYTES = 1 << 12
 #: Stands for a missing document id.
 NO_ID = np.iinfo(np.int64).min
 
@@ -103,24 +107,60 @@ class TokenFile:
 
 
 class LibraryEncoder(PieceEncoder):
-    """Encodes texts with a byte-level tokenizer of the tokenizers library, each distinct piece once."""
+    """Encodes texts with a byte-level tokenizer of the tokenizers library, each distinct piece once.
+
+    Most pieces are white space and a word. Put together they make a text that is encoded as they
+    are, so the library gets many at once, and the bytes behind each id tell where a piece ends.
+    """
 
     def __init__(self, description: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        super().__init__(self._library, gaps=True)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.widths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        # Each character of a byte-level token stands for one byte; added tokens are plain text.
+        self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        for k, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.widths[k] = len(token.content.encode())
+        super().__init__(self._library, gaps=True, text_bytes=1 << 20)
 
     def _library(self, pieces: list[str]) -> Ids:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((i for row in found for i in row), np.int64, int(lengths.sum())), lengths
 
+    def _joined(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Ids:
+        """Ids of pieces of white space and a word, encoded as one text if that keeps them apart."""
+        text = ragged(data, begin, end - begin).tobytes().decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+        reached, wanted = np.cumsum(self.widths[ids]), np.cumsum(end - begin)
+        last = np.searchsorted(reached, wanted)
+        if last[-1] != len(ids) - 1 or (reached[last] != wanted).any():
+            return self._library(strings(data, begin, end))
+        return ids, np.diff(last, prepend=-1)
+
+    def encode_spans(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Ids:
+        fits = SPACE[data[begin]] & ~SPACE[data[end - 1]]
+        alone, many = np.flatnonzero(~fits), np.flatnonzero(fits)
+        runs = np.split(many, np.flatnonzero(np.diff(np.cumsum((end - begin)[many]) // RUN_BYTES)) + 1) if len(many) else []
+        found = [self._library(strings(data, begin[alone], end[alone])), *(self._joined(data, begin[r], end[r]) for r in runs)]
+        ids, lengths = (np.concatenate(part) for part in zip(*found))
+        order = np.argsort(np.append(alone, many))
+        return ragged(ids, (np.cumsum(lengths) - lengths)[order], lengths[order]), lengths[order]
+
+
+@lru_cache(maxsize=1)
+def _encoder(description: str) -> LibraryEncoder:
+    """The encoder of this Python worker: Spark keeps workers, so later tasks know the pieces of earlier ones."""
+    return LibraryEncoder(description)
+
 
 def _write(description: str, folder: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, path = LibraryEncoder(description), f"{folder}/{uuid.uuid4().hex}.tokens.zst"
+        encoder, path = _encoder(description), f"{folder}/{uuid.uuid4().hex}.tokens.zst"
+        release_memory()  # what reading the description took
         out = None
         for batch in batches:
             documents = batch.column(0).to_pylist()
@@ -151,7 +191,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end: int = 0,
         description = f.read()
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     rows = rows.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
-    files = stored(rows.mapInArrow(_write(description, folder, end), "part long, path string, documents long, tokens long"), "token-files")
+    files = stored(map_batches(rows, _write(description, folder, end), "part long, path string, documents long, tokens long"), "token-files")
     # One row for each file, so one task orders them all.
     return files.withColumn("start", F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens"))
 
@@ -171,8 +211,8 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_summary(files: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """`(id, start, n_tokens, ids_crc32)` of every document in token files, read from the files themselves."""
     listed = files.select("path", "start")
-    return (listed.repartition(max(1, listed.count()), "path")
-            .mapInArrow(_summarise, "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_column))
+    return map_batches(listed.repartition(max(1, listed.count()), "path"), _summarise,
+                       "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_column)
 
 
 def byte_tokenizer() -> str:

@@ -6,6 +6,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -46,6 +47,23 @@ def test_token_files_hold_all_ids_in_order(spark, tmp_path):
         at += len(ids)
 
 
+def test_new_words_reach_the_library_many_at_once():
+    with open(token_files.byte_tokenizer(), encoding="utf-8") as f:
+        encoder = token_files.LibraryEncoder(f.read())
+    library, sizes = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    text = " ".join(f"w{k}'s\n" * (k % 3) + f"é{k}" for k in range(3000)) + " <|endoftext|> \n"
+    (_, ids, _), = encoder(pa.array([text]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) < 100
+
+
 def test_damaged_frames_are_noticed_and_others_stay_readable(tmp_path):
     path = str(tmp_path / "a.tokens.zst")
     writer = token_files.TokenFileWriter(path)
