@@ -33,17 +33,21 @@ def file_headers(spark: SparkSession, path: str, sep: str = ",") -> dict[tuple[s
 
     The header is the first line of each file: among the lines of a file's
     first block (read by one task, in order) the one with the smallest
-    position. Only one short line per file returns to the driver.
+    position. Lines are compared by their hash, which Spark groups without
+    sorting the text; one hash per file returns to the driver, and one line
+    per distinct header.
     """
-    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
-             .select(F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.file_block_start").alias("block"),
-                     "value", F.monotonically_increasing_id().alias("pos")))
-    heads = (lines.where(F.col("block") == 0).groupBy("file")
-             .agg(F.min_by("value", "pos").alias("header")))
+    def first_blocks(where: str) -> DataFrame:
+        return spark.read.option("recursiveFileLookup", "true").text(where).where(F.col("_metadata.file_block_start") == 0)
+
+    lines = first_blocks(path).select(F.col("_metadata.file_path").alias("file"), F.xxhash64("value").alias("code"),
+                                      F.monotonically_increasing_id().alias("pos"))
+    alike: dict[int, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("code", "pos").alias("code")).collect():
+        alike.setdefault(row["code"], []).append(row["file"])
     groups: dict[tuple[str, ...], list[str]] = {}
-    for row in heads.collect():
-        groups.setdefault(_split_header(row["header"], sep), []).append(row["file"])
+    for files in alike.values():
+        groups.setdefault(_split_header(first_blocks(files[0]).first()["value"], sep), []).extend(files)
     return groups
 
 
