@@ -22,6 +22,7 @@ blocks of bounded size, so neither a frequent key nor a large group lands in one
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ from martsmith.llm.words import Texts, chunks, find_words, mix, windows
 COST_ENTRIES = 1 << 18
 #: Rows of a key that very many sets hold are dealt to this many tasks.
 SALTS = 256
+#: Keys are shuffled in this many parts, one after the other: the shuffle files of all keys together
+#: would take more disk than anything else here.
+KEY_PARTS = 3
 #: Share of segments that a set may leave out.
 SPARE = 0.15
 #: Largest size of a band over its smallest.
@@ -156,8 +160,8 @@ def _describe(size: int, num: int, den: int):
     return run
 
 
-def _deal_keys(costs: np.ndarray):
-    """Rows for all keys of each set, each set once in a batch.
+def _deal_keys(costs: np.ndarray, part: int):
+    """Rows for the keys of each set that belong to one of the `KEY_PARTS`, each set once in a batch.
 
     `cheap` marks the needed keys that the fewest sets hold, `agree` is how many keys similar sets
     share (negative for the set's second band), and keys held by far more sets than most get a salt.
@@ -180,7 +184,7 @@ def _deal_keys(costs: np.ndarray):
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order)) - (starts[:-1] - starts[0])[row]
             agree = (sizes - needed + 1) * np.where(own, 1, -1)
-            kept = once[row]
+            kept = once[row] & ((keys.view(np.uint64) >> _U(32)) % _U(KEY_PARTS) == part)
             holder = code[row]
             salt = np.where(frequent[entry], 1 + holder.view(np.uint64) % _U(SALTS), 0)
             columns = {"key": keys, "salt": salt.astype(np.int16), "set": holder, "agree": agree[row].astype(np.int32), "cheap": rank < needed[row]}
@@ -301,11 +305,14 @@ def similar_components(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     costs = np.zeros(COST_ENTRIES, np.int64)
     costs[held["entry"].to_numpy(np.int64)] = held["count"].to_numpy(np.int64)
 
-    keyed = map_batches(
-        sets.select("code_a", "own", "needed", "keys"), _deal_keys(costs), "key long, salt short, set long, agree int, cheap boolean")
-    alike = Window.partitionBy("key", "salt")  # one shuffle finds the shared keys and their sets
-    held = keyed.select("*", F.min("set").over(alike).alias("low"), F.max("set").over(alike).alias("high"))
-    held = stored(held.where("salt > 0 or low <> high").drop("low", "high"), "shared-keys")
+    shared = []
+    for part in range(KEY_PARTS):
+        keyed = map_batches(sets.select("code_a", "own", "needed", "keys"), _deal_keys(costs, part),
+                            "key long, salt short, set long, agree int, cheap boolean")
+        alike = Window.partitionBy("key", "salt")  # one shuffle finds the shared keys and their sets
+        held = keyed.select("*", F.min("set").over(alike).alias("low"), F.max("set").over(alike).alias("high"))
+        shared.append(stored(held.where("salt > 0 or low <> high").drop("low", "high"), "shared-keys"))
+    held = reduce(DataFrame.unionByName, shared)
     # A set with fewer shared keys than similar sets have in common is similar to none.
     able = held.groupBy("set", "agree").agg(F.count_distinct("key").alias("n")).where("n >= abs(agree)").select("set", "agree")
     held = stored(held.join(able, ["set", "agree"]), "able-keys")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from martsmith.llm.exact_dedup import DOCUMENT_COPIES_SQL, document_copies, drop_copies, find_copies
-from martsmith.llm.ngram_jaccard import drop_similar, similar_components
+from martsmith.llm.ngram_jaccard import COST_ENTRIES, KEY_PARTS, _deal_keys, drop_similar, similar_components
 from tests.llm.texts import rows, table
 from tests.oracle import assert_matches_sql
 
@@ -41,6 +43,16 @@ def test_near_copies_on_both_sides_of_a_band_meet_from_separate_partitions(spark
     assert {r[0]: r[2] for r in similar_components(docs[0].union(docs[1]), 3, 90).collect()} == {1: 1, 2: 1}
 
 
+def test_each_key_is_shuffled_once_in_parts_of_like_size():
+    keys = np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 30_000)
+    batch = pa.RecordBatch.from_arrays([
+        pa.array(np.arange(100)), pa.array([True] * 100), pa.array(np.full(100, 9, np.int32)),
+        pa.ListArray.from_arrays(pa.array(np.arange(0, 30_001, 300, dtype=np.int32)), pa.array(keys))], ["code_a", "own", "needed", "keys"])
+    parts = [pa.Table.from_batches(_deal_keys(np.ones(COST_ENTRIES, np.int64), k)([batch]))["key"].to_pylist() for k in range(KEY_PARTS)]
+    assert sorted(sum(parts, [])) == sorted(keys.tolist())
+    assert max(map(len, parts)) < 0.4 * len(keys)
+
+
 def test_one_of_each_similar_group_stays(spark):
     kept = {r["doc_id"] for r in drop_similar(table(spark)).collect()}
     assert kept == {i for i, (_, c) in _components(5, 80).items() if i == c}
