@@ -182,3 +182,31 @@ def test_shared_email_held_by_many_customers_is_flagged_for_each(spark, fixture_
     bad = {r["customer_id"]: r["reasons"] for r in customer_quarantine(store, customers).collect()}
     assert len(bad) == 8 and all(v == ["unique:email"] for v in bad.values())
     assert store.read("customers_loadable").count() == 12
+
+
+def test_quarantine_reads_the_orders_once_and_stores_the_current_ones_whole(spark, fixture_tables):
+    from martsmith.plans.quality import order_quarantine
+    orders, read = fixture_tables["raw_orders"].localCheckpoint(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    store = TableStore(spark, new_run_dir(spark, "orders_read_once"))
+    bad = order_quarantine(store, orders.mapInArrow(counted, orders.schema))
+    assert read.value == orders.count()
+    checked = store.read("orders_checked")
+    assert checked.columns == [*orders.columns, "reasons"]
+    assert checked.count() == orders.select("order_id").distinct().count() == bad.count() + store.read("stg_orders").count()
+
+
+def test_relationship_rule_joins_one_row_per_value(spark):
+    # Made-up keys: one that the parent lacks, on a third of the rows.
+    child = spark.range(300).selectExpr("CASE WHEN id % 3 = 0 THEN 'lost' ELSE 'known' END AS k")
+    parent = spark.createDataFrame([("known",)], "k string")
+    report = checks.contract_report({"c": child, "p": parent}, {"c": [checks.Relationship("k", "p", "k")]})
+    assert [(r["failing_rows"], r["failing_groups"], r["status"]) for r in report.collect()] == [(100, 1, "fail")]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftAnti") < plan.index("Aggregate [k#", plan.index("LeftAnti"))
+    assert "Aggregate [k#" not in plan[:plan.index("LeftAnti")]
